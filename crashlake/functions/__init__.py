@@ -1,6 +1,6 @@
 """Column expressions: each takes and returns a Spark ``Column`` and runs inside generated code."""
 
-from crashlake.functions.encode import argmax, flag_to_int, text_flag, to_int
+from crashlake.functions.encode import argmax, flag_to_int, id_number_divisible, text_flag, to_int
 from crashlake.functions.text import contains_any, coordinate_key, decimal_text, strip_zip_suffix
 from crashlake.functions.time import (
     clock_text,
@@ -13,6 +13,6 @@ from crashlake.functions.time import (
 
 __all__ = [
     "argmax", "clock_text", "contains_any", "coordinate_key", "day_of_week", "decimal_text",
-    "duration_seconds", "flag_to_int", "is_datetime_text", "parse_timestamp", "second_of_day",
+    "duration_seconds", "flag_to_int", "id_number_divisible", "is_datetime_text", "parse_timestamp", "second_of_day",
     "strip_zip_suffix", "text_flag", "to_int",
 ]

@@ -32,3 +32,17 @@ def argmax(arr: Column | str) -> Column:
     """Zero-based position of the first largest element of a numeric array."""
     a = _col(arr)
     return (F.array_position(a, F.array_max(a)) - 1).cast("int")
+
+
+def id_number_divisible(c: Column | str, divisor: int = 4) -> Column:
+    """True when the digits after 'A-' in an ID, read as an integer, are divisible by ``divisor``.
+
+    Only the last two digits decide divisibility by 4 (100 is a multiple of 4), so IDs of any
+    length are handled without overflow. Divisors other than 1, 2, 4, 5, 10, 20, 25, 50 and 100
+    use the whole number as a decimal.
+    """
+    digits = F.regexp_extract(_col(c), r"^A-(\d+)$", 1)
+    if 100 % divisor == 0:
+        tail = F.substring(F.concat(F.lit("0"), digits), -2, 2).try_cast("int")
+        return F.when(digits != "", (tail % divisor) == 0)
+    return F.when(digits != "", (digits.try_cast("decimal(38,0)") % divisor) == 0)
