@@ -76,8 +76,11 @@ def deduplicate(df: DataFrame, most_severe: bool = False, extra_order: Sequence[
     return keep_first(df, DUPLICATE_KEY, [F.col("report_id").asc(), *extra_order])
 
 
-def to_facts(df: DataFrame) -> DataFrame:
-    """Project surviving raw rows into the fact table: typed, renamed, key first."""
+def to_facts(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Project surviving raw rows into the fact table: typed, renamed, key first.
+
+    ``extra`` raw columns are carried after the fact columns unchanged.
+    """
     cols = []
     for name, src in FACT_SOURCES:
         if name == "coordinates":
@@ -88,7 +91,7 @@ def to_facts(df: DataFrame) -> DataFrame:
             cols.append(F.col(src).try_cast("timestamp_ntz").alias(name))
         else:
             cols.append(F.col(src).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
 def highway_flag(street: Column | str, keywords: Sequence[str] = HIGHWAY_KEYWORDS) -> Column:

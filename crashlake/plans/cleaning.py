@@ -170,6 +170,17 @@ def location_address_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_place.join(kept_street, "coordinates", "left")
 
 
+def latest_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all stored reports into a current-reports table keyed by report ID, keeping
+    the latest delivered version; the merge is the same upsert the stream applies per batch."""
+    from crashlake.streaming.jobs import LatestVersions
+
+    raw = read_reports(spark, data_dir)
+    m = LatestVersions(spark, f"{run_folder(spark, 'versions')}/tables", raw.schema)
+    m.process(raw, 0)
+    return m.read()
+
+
 def quarantine_rows(raw: DataFrame) -> DataFrame:
     """Raw rows that cleaning must drop, with the rules they fail and the missing columns."""
     required = sorted(REQUIRED_COLUMNS, key=RAW_NAMES.index)
