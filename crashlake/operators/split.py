@@ -17,7 +17,7 @@ def unit_hash(key: Column | str, seed: int, salt: str) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / F.lit(4294967296.0)
 
 
-def test_flag(key: Column | str, test_fraction: float = 0.25, seed: int = 78) -> Column:
+def in_test_side(key: Column | str, test_fraction: float = 0.25, seed: int = 78) -> Column:
     """True for rows of the test side; a key keeps its side whatever other rows exist."""
     return unit_hash(key, seed, "split") < F.lit(test_fraction)
 

@@ -13,7 +13,7 @@ from crashlake.functions import id_number_divisible
 from crashlake.operators.encoding import IndicatorEncoder
 from crashlake.operators.features import any_null, attach_weather_category, flag_features, model_table, time_features
 from crashlake.operators.scaling import PopulationStandardScaler
-from crashlake.operators.split import oversample, test_flag
+from crashlake.operators.split import oversample, in_test_side
 from crashlake.plans.base import FACT_CTES, facts, joined_facts, weather_lookup, with_ctes
 from crashlake.schema import CATEGORICAL_FEATURES, MODEL_SEED, NUMERIC_FEATURES
 from crashlake.sources.files import write_parquet
@@ -89,7 +89,7 @@ def weekend_commute_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared, repeatable 75/25 split of the model table, by a seeded hash of the ID."""
     return severity_features(spark, data_dir).select(
-        "accident_id", test_flag("accident_id", 0.25, MODEL_SEED).alias("is_test")
+        "accident_id", in_test_side("accident_id", 0.25, MODEL_SEED).alias("is_test")
     )
 
 
