@@ -46,3 +46,14 @@ def id_number_divisible(c: Column | str, divisor: int = 4) -> Column:
         tail = F.substring(F.concat(F.lit("0"), digits), -2, 2).try_cast("int")
         return F.when(digits != "", (tail % divisor) == 0)
     return F.when(digits != "", (digits.try_cast("decimal(38,0)") % divisor) == 0)
+
+
+def shift_label(c: Column | str, offset: int = -1) -> Column:
+    """Severity 1-4 to class 0-3 (and back with ``offset=1``)."""
+    return (_col(c) + F.lit(offset)).cast("int")
+
+
+def one_hot_label(c: Column | str, num_classes: int = 4) -> Column:
+    """Class index to an indicator array of ``num_classes`` doubles."""
+    k = _col(c)
+    return F.array(*[(k == F.lit(i)).cast("double") for i in range(num_classes)])

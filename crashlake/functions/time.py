@@ -50,3 +50,13 @@ def clock_text(ts: Column | str) -> Column:
 def duration_seconds(start: Column | str, end: Column | str) -> Column:
     """End minus start in seconds, negative when the end comes first."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / F.lit(1e6)
+
+
+def date_of(ts: Column | str) -> Column:
+    """Calendar date of a timestamp."""
+    return _col(ts).cast("date")
+
+
+def date_to_timestamp(d: Column | str) -> Column:
+    """Midnight of a date, zoneless."""
+    return _col(d).cast("timestamp_ntz")

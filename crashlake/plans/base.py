@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlake.operators.cleaning import CleanedReports, clean_reports, join_locations
+from crashlake.config import run_folder
+from crashlake.operators.cleaning import CleanedReports, build_locations, clean_reports, join_locations, to_facts
 from crashlake.schema import HIGHWAY_KEYWORDS, RAW_COLUMNS, REQUIRED_COLUMNS
 from crashlake.sources.tables import read_reports, read_weather_categories
 from pyspark.sql import types as T
@@ -24,8 +25,21 @@ def facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facts_and_locations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    c = cleaned(spark, data_dir)
-    return c.facts, c.locations
+    """Facts and locations derived from one written copy of the surviving reports.
+
+    Both tables come from the same deduplicated rows; writing them once to the shared folder
+    means the versioning and duplicate shuffles run once instead of once per table, and the
+    rest of the job no longer depends on the raw scan.
+    """
+    kept = written_kept(spark, data_dir)
+    return to_facts(kept), build_locations(kept)
+
+
+def written_kept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports surviving all cleaning steps, written once and read back."""
+    path = f"{run_folder(spark, 'kept')}/kept_reports"
+    cleaned(spark, data_dir).kept.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def joined_facts(spark: SparkSession, data_dir: str) -> DataFrame:

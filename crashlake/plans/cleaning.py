@@ -31,7 +31,9 @@ from crashlake.plans.base import (
     SURVIVOR_CTES,
     TIME_OK_SQL,
     cleaned,
+    joined_facts,
     with_ctes,
+    written_kept,
 )
 from crashlake.schema import FACT_COLUMNS, RAW_NAMES, REQUIRED_COLUMNS
 from crashlake.sources.files import write_parquet
@@ -112,8 +114,7 @@ def deduplicate_reports_most_severe(spark: SparkSession, data_dir: str) -> DataF
 
 def read_joined_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts joined to their location row, adding the location's highway flag and timezone."""
-    c = cleaned(spark, data_dir)
-    return join_locations(c.facts, c.locations)
+    return joined_facts(spark, data_dir)
 
 
 def cleaning_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,9 +157,9 @@ def conflicting_severity_reports(spark: SparkSession, data_dir: str) -> DataFram
 
 def location_address_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinate keys whose facts disagree on street or city text, with the street kept."""
-    c = cleaned(spark, data_dir)
+    kept = written_kept(spark, data_dir)
     per_place = (
-        c.kept.groupBy(coordinate_key("start_lat", "start_lng").alias("coordinates"))
+        kept.groupBy(coordinate_key("start_lat", "start_lng").alias("coordinates"))
         .agg(
             F.count(F.lit(1)).alias("facts"),
             F.array_sort(F.collect_set("street")).alias("streets"),
@@ -166,7 +167,7 @@ def location_address_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .filter((F.size("streets") > 1) | (F.size("cities") > 1))
     )
-    kept_street = c.locations.select("coordinates", F.col("street").alias("kept_street"))
+    kept_street = build_locations(kept).select("coordinates", F.col("street").alias("kept_street"))
     return per_place.join(kept_street, "coordinates", "left")
 
 

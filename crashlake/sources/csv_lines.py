@@ -87,3 +87,30 @@ def parse_report_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         text = F.when(pos > 0, F.try_element_at(F.col("values"), F.greatest(pos, F.lit(1))))
         cols.append(_typed(text, dtype).alias(name))
     return with_header.select("file_name", "line_no", *cols), skipped
+
+
+def scan_csv_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Delivered CSV files (plain or gzip) read as text and parsed like stored report lines.
+
+    Lines are numbered within each file without sorting a whole file in one task: each input
+    split is numbered on its own (lines keep their order inside a split), and shifted by the
+    line counts of the earlier splits of the same file, from a table of one row per split.
+    """
+    from pyspark.sql import Window
+
+    text = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__pos"),
+        F.col("value").alias("line"),
+    )
+    splits = text.groupBy("file_name", "__block").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy("file_name").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
+    inner = Window.partitionBy("file_name", "__block").orderBy("__pos")
+    lines = (
+        text.withColumn("__inner", F.row_number().over(inner))
+        .join(offsets, ["file_name", "__block"])
+        .select("file_name", (F.col("__offset") + F.col("__inner")).cast("long").alias("line_no"), "line")
+    )
+    return parse_report_lines(lines)

@@ -54,3 +54,13 @@ def read_delimited(spark: SparkSession, path: str, schema, sep: str = "|") -> Da
         .option("nullValue", None)
         .csv(path)
     )
+
+
+def read_lookup_csv(spark: SparkSession, path: str, label: str = "unique_values", value: str = "category") -> DataFrame:
+    """A hand-made label lookup saved as CSV with a header, with or without a leading index
+    column (whose header may be blank): returns ``weather_condition`` and an integer ``category``."""
+    df = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False).csv(path)
+    from pyspark.sql import functions as F
+
+    return df.select(F.col(f"`{label}`").alias("weather_condition"), F.col(f"`{value}`").cast("int").alias("category"))

@@ -74,3 +74,34 @@ def test_table_store_reload_never_doubles(spark, tmp_path):
     store.load("t", df)
     assert store.read("t").count() == 100
     assert store.read("t").exceptAll(df).count() == 0
+
+
+def test_scanning_files_equals_parsing_stored_lines(spark, data_root, tmp_path):
+    import gzip
+    import os
+
+    from crashlake.sources.tables import read_table
+
+    lines = read_table(spark, os.path.join(data_root, "odd"), "report_lines")
+    by_file = {}
+    for r in lines.orderBy("file_name", "line_no").collect():
+        by_file.setdefault(r["file_name"], []).append(r["line"])
+    for name, rows in by_file.items():
+        with gzip.open(tmp_path / f"{name}.gz", "wt", encoding="utf-8", newline="") as out:
+            out.write("\n".join(rows) + "\n")
+    from crashlake.sources.csv_lines import scan_csv_files
+
+    scanned, _ = scan_csv_files(spark, str(tmp_path / "*.gz"))
+    stored, _ = parse_report_lines(lines)
+    base = F.regexp_replace(F.element_at(F.split("file_name", "/"), -1), r"\.gz$", "")
+    scanned = scanned.withColumn("file_name", base)
+    assert scanned.exceptAll(stored).count() == 0 and stored.exceptAll(scanned).count() == 0
+
+
+def test_lookup_csv_with_blank_index_header(spark, tmp_path):
+    from crashlake.sources.files import read_lookup_csv
+
+    path = tmp_path / "cats.csv"
+    path.write_text(",unique_values,counts,category\n0,Clear,10,0\n1,Light Rain,5,4\n2,Fair Skies ,1,1\n")
+    got = sorted(tuple(r) for r in read_lookup_csv(spark, str(path)).collect())
+    assert got == [("Clear", 0), ("Fair Skies ", 1), ("Light Rain", 4)]
