@@ -20,7 +20,6 @@ from crashlake.operators.cleaning import (
     PLACE_TIME_KEY,
     build_locations,
     clean_reports,
-    join_locations,
     missing_value,
     to_facts,
 )
