@@ -39,15 +39,24 @@ def null_counts(df: DataFrame) -> DataFrame:
 def distinct_counts(df: DataFrame, names: list[str]) -> DataFrame:
     """column_name and the exact number of distinct non-null values.
 
-    All columns are counted in one aggregate: Spark expands each row once per column and
-    deduplicates (column, value) pairs map-side before a single shuffle.
+    Columns of one type are unpivoted into narrow (column, value) pairs, deduplicated map-side
+    and then across one shuffle, and counted per column; one such pass runs per column type.
+    Columns with no values at all count 0.
     """
-    wide = df.agg(*[F.count_distinct(F.col(f"`{n}`")).alias(f"d{i}") for i, n in enumerate(names)])
-    stacked = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("column_name"), F.col(f"d{i}").cast("long").alias("distinct_values"))
-        for i, n in enumerate(names)
-    ])).alias("c"))
-    return stacked.select("c.column_name", "c.distinct_values")
+    by_type: dict[str, list[str]] = {}
+    for n in names:
+        by_type.setdefault(df.schema[n].dataType.simpleString(), []).append(n)
+    parts = None
+    for cols in by_type.values():
+        long = df.select(*[F.col(f"`{c}`") for c in cols]).unpivot([], cols, "column_name", "v")
+        counts = long.filter(F.col("v").isNotNull()).distinct().groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("distinct_values")
+        )
+        parts = counts if parts is None else parts.unionByName(counts)
+    all_names = df.sparkSession.createDataFrame([(n,) for n in names], "column_name string")
+    return all_names.join(parts, "column_name", "left").select(
+        "column_name", F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values")
+    )
 
 
 def column_types(df: DataFrame) -> DataFrame:

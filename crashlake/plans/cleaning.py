@@ -7,7 +7,6 @@ counts, which are collected with ``observe`` while the data flows instead of by
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -35,7 +34,7 @@ from crashlake.plans.base import (
     written_kept,
 )
 from crashlake.schema import FACT_COLUMNS, RAW_NAMES, REQUIRED_COLUMNS
-from crashlake.sources.files import write_parquet
+from crashlake.sources.files import write_parquet, write_report
 from crashlake.sources.tables import read_reports
 
 STAGE_NAMES = ["raw", "latest_versions", "nulls_dropped", "times_valid", "deduplicated", "locations"]
@@ -67,33 +66,10 @@ def run_cleaning(
         tap("locations", build_locations(kept)), f"{out_dir}/accident_location"
     )
     counts = {name: int(observations[name].get["rows"]) for name in STAGE_NAMES}
-    with open_text(spark, f"{out_dir}/stage_counts.json") as out:
-        out.write(json.dumps(counts))
+    write_report(spark, f"{out_dir}/stage_counts.json", counts)
     return CleaningRun(facts_path, locations_path, kept_path, counts)
 
 
-class open_text:
-    """Write one small text file through the Hadoop file system of the session."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path, self.parts = spark, path, []
-
-    def __enter__(self):
-        return self
-
-    def write(self, text: str) -> None:
-        self.parts.append(text)
-
-    def __exit__(self, *exc) -> None:
-        if exc[0] is None:
-            jvm = self.spark.sparkContext._jvm
-            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-            p = jvm.org.apache.hadoop.fs.Path(self.path)
-            stream = p.getFileSystem(conf).create(p, False)
-            stream.write(bytearray("".join(self.parts).encode("utf-8")))
-            stream.close()
-
-
 def clean_accident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table: one row per accident after versioning, null, time and duplicate rules."""
     run = run_cleaning(spark, read_reports(spark, data_dir), run_folder(spark, "clean"))

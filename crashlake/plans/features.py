@@ -16,19 +16,24 @@ from crashlake.operators.scaling import PopulationStandardScaler
 from crashlake.operators.split import oversample, in_test_side
 from crashlake.plans.base import FACT_CTES, facts, joined_facts, weather_lookup, with_ctes
 from crashlake.schema import CATEGORICAL_FEATURES, MODEL_SEED, NUMERIC_FEATURES
-from crashlake.sources.files import write_parquet
+from crashlake.sources.files import write_parquet, write_report
 
 
 def attach_weather_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with the hand-made weather category of its exact label (null if absent).
 
-    The number of facts left without a category is observed as ``uncategorized`` on the
-    returned DataFrame's first action.
+    The number of facts left without a category is counted while the result is written and
+    saved as ``report.json`` beside it.
     """
     out = attach_weather_category(joined_facts(spark, data_dir), weather_lookup(spark, data_dir)).select(
         "accident_id", "weather_condition", "weather_category"
     )
-    return out.observe(Observation("weather_categories"), F.count(F.when(F.col("weather_category").isNull(), 1)).alias("uncategorized"))
+    obs = Observation("weather_categories")
+    observed = out.observe(obs, F.count(F.when(F.col("weather_category").isNull(), 1)).alias("uncategorized"))
+    folder = run_folder(spark, "weather_categories")
+    path = write_parquet(observed, f"{folder}/categorized")
+    write_report(spark, f"{folder}/report.json", {"uncategorized": int(obs.get["uncategorized"])})
+    return spark.read.parquet(path)
 
 
 def derive_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +56,14 @@ def severity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_severity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model table, written once for all model jobs; rows with a null feature are
-    counted (observed as ``rows_with_null_feature``) and kept."""
+    kept, and their number is saved as ``report.json`` beside the table."""
     obs = Observation("model_table")
     table = severity_features(spark, data_dir).observe(
         obs, F.count(F.when(any_null(NUMERIC_FEATURES), 1)).alias("rows_with_null_feature")
     )
-    path = write_parquet(table, f"{run_folder(spark, 'features')}/model_table")
+    folder = run_folder(spark, "features")
+    path = write_parquet(table, f"{folder}/model_table")
+    write_report(spark, f"{folder}/report.json", {"rows_with_null_feature": int(obs.get["rows_with_null_feature"])})
     return spark.read.parquet(path)
 
 
@@ -201,3 +208,14 @@ train AS (SELECT severity, count(*) AS n FROM model_table WHERE NOT ({_STAND_IN_
 SELECT 'train' AS stage, severity, n AS row_count FROM train
 UNION ALL SELECT 'oversampled', severity, (SELECT max(n) FROM train) FROM train""",
 )
+
+WEEKEND_COMMUTE_FEATURES_SQL = with_ctes(
+    FACT_CTES,
+    """
+SELECT accident_id,
+  CAST(isodow(start_time) >= 6 AS INTEGER) AS is_weekend,
+  CAST(isodow(start_time) <= 5 AND (hour(start_time) BETWEEN 7 AND 9 OR hour(start_time) BETWEEN 16 AND 18) AS INTEGER) AS is_commute_hour,
+  sin(2 * pi() * (hour(start_time) * 3600 + minute(start_time) * 60 + second(start_time)) / 86400.0) AS time_sin,
+  cos(2 * pi() * (hour(start_time) * 3600 + minute(start_time) * 60 + second(start_time)) / 86400.0) AS time_cos
+FROM facts""",
+)

@@ -64,3 +64,15 @@ def read_lookup_csv(spark: SparkSession, path: str, label: str = "unique_values"
     from pyspark.sql import functions as F
 
     return df.select(F.col(f"`{label}`").alias("weather_condition"), F.col(f"`{value}`").cast("int").alias("category"))
+
+
+def write_report(spark: SparkSession, path: str, values: dict) -> str:
+    """Write a small JSON report (counts of a run) next to the tables it describes."""
+    import json
+
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    out = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True)
+    out.write(bytearray(json.dumps(values, sort_keys=True).encode("utf-8")))
+    out.close()
+    return path
