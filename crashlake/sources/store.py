@@ -1,14 +1,15 @@
 """A file-based table store where each table becomes visible whole or not at all.
 
 Every load writes a complete new version of a table into its own folder, then publishes it
-by replacing a one-line pointer file (write to a temporary name, then rename, which is
-atomic on HDFS and local file systems). Readers follow the pointer, so they see either the
+with a new one-line pointer file (written under a temporary name, then renamed, which is
+atomic on HDFS and local file systems); readers follow the newest pointer. Readers follow the pointer, so they see either the
 previous version or the new one, never a partial write. Rerunning a load, or restarting it
 after a stop, publishes the same rows again: no row twice, none missing.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,42 +20,46 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
+        self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _fs(self, path):
         return path.getFileSystem(self._conf)
 
-    def _pointer(self, table: str):
-        return self._Path(f"{self.root}/{table}/_CURRENT")
-
     def current_version(self, table: str) -> str | None:
-        p = self._pointer(table)
-        fs = self._fs(p)
-        if not fs.exists(p):
+        """The version named by the newest pointer file of ``table`` (None before any load)."""
+        folder = self._Path(f"{self.root}/{table}")
+        fs = self._fs(folder)
+        if not fs.exists(folder):
+            return None
+        names = [st.getPath().getName() for st in fs.listStatus(folder)]
+        pointers = sorted(n for n in names if n.startswith("_CURRENT.") and not n.endswith(".tmp"))
+        if not pointers:
             return None
-        stream = fs.open(p)
+        stream = fs.open(self._Path(f"{self.root}/{table}/{pointers[-1]}"))
         try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
             return reader.readLine()
         finally:
             stream.close()
 
     def load(self, table: str, df: DataFrame) -> str:
-        """Write ``df`` as a new version of ``table`` and publish it atomically."""
-        version = f"v-{uuid.uuid4().hex}"
+        """Write ``df`` as a new version of ``table`` and publish it atomically.
+
+        The version folder is written completely first; then a new pointer file, named after
+        the load time so that it sorts last, is created under a temporary name and renamed
+        into place. Nothing is deleted; older versions stay readable by name.
+        """
+        version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(f"{self.root}/{table}/{version}")
         tmp = self._Path(f"{self.root}/{table}/_CURRENT.{version}.tmp")
         fs = self._fs(tmp)
         out = fs.create(tmp, False)
         out.write(bytearray(version.encode("utf-8")))
         out.close()
-        target = self._pointer(table)
-        if fs.exists(target):
-            fs.delete(target, False)
-        fs.rename(tmp, target)
+        if not fs.rename(tmp, self._Path(f"{self.root}/{table}/_CURRENT.{version}")):
+            raise OSError(f"could not publish {table} version {version}")
         return version
 
     def read(self, table: str) -> DataFrame:
