@@ -254,7 +254,7 @@ def cluster_accident_hotspots(spark: SparkSession, data_dir: str, k: int = 20, s
     return centres.join(sizes, "cluster_id").orderBy("cluster_id")
 
 
-# ------------------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------------------ cross-check SQL
 
 _DURATION = "CAST(epoch_us(end_time) - epoch_us(start_time) AS DOUBLE) / 1e6"
 _CELLS = "CAST(floor(start_lat * 10) AS INTEGER) AS cell_y, CAST(floor(start_lng * 10) AS INTEGER) AS cell_x"

@@ -184,7 +184,7 @@ def quarantine_invalid_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("report_id", "reported_at", "failures", "missing")
 
 
-# ------------------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------------------ cross-check SQL
 
 CLEAN_FACTS_SQL = with_ctes(FACT_CTES, "SELECT * FROM facts")
 ACCIDENT_LOCATIONS_SQL = with_ctes(FACT_CTES, "SELECT * FROM locations")

@@ -71,7 +71,7 @@ def argmax_probability_class(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------------------ cross-check SQL
 
 _SCORES_CTE = FACT_CTES + """,
 scores AS (

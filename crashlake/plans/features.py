@@ -132,7 +132,7 @@ def severity_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.unionByName(after).select("stage", "severity", "row_count")
 
 
-# ------------------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------------------ cross-check SQL
 
 _DURATION = "CAST(epoch_us(end_time) - epoch_us(start_time) AS DOUBLE) / 1e6"
 

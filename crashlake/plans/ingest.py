@@ -85,7 +85,7 @@ def load_accident_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-# ------------------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------------------ cross-check SQL
 
 _SPLIT = "regexp_extract_all(line, '(\"(?:[^\"]|\"\")*\"|[^,\"]*)(,|$)', 1)"
 _FIELDS = f"CASE WHEN suffix(line, ',') THEN {_SPLIT} ELSE {_SPLIT}[1:len({_SPLIT}) - 1] END"

@@ -59,7 +59,7 @@ def flag_highway_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------------------ cross-check SQL
 
 def _missing_sql(name: str, dtype: T.DataType) -> str:
     if isinstance(dtype, T.DoubleType):

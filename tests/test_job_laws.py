@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked by laws and brute force on the smallest tables."""
+"""Jobs without cross-check SQL, checked by laws and brute force on the smallest tables."""
 
 from __future__ import annotations
 
