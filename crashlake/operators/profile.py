@@ -74,7 +74,7 @@ def profile(df: DataFrame) -> DataFrame:
         column_types(df).join(nulls, "column_name").join(distinct, "column_name")
         .select(
             "column_name", "data_type", "nulls",
-            (F.col("nulls") / F.col("row_count")).alias("null_fraction"), "distinct_values",
+            F.coalesce(F.try_divide("nulls", "row_count"), F.lit(0.0)).alias("null_fraction"), "distinct_values",
         )
     )
 

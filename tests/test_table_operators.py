@@ -33,3 +33,12 @@ def test_split_fact_dimension_orders_before_projecting(spark):
     assert [tuple(r) for r in dims.collect()] == [("p", "I-70 E")]
     flagged = t.flag_where(dims, F.col("street").contains("-"), "highway")
     assert flagged.first()["highway"] == "Y"
+
+
+def test_profile_of_an_empty_table(spark):
+    from crashlake.operators.profile import profile, sparse_columns
+
+    empty = spark.createDataFrame([], "a string, b double")
+    rows = {r["column_name"]: r for r in profile(empty).collect()}
+    assert rows["a"]["nulls"] == 0 and rows["a"]["null_fraction"] == 0.0 and rows["b"]["distinct_values"] == 0
+    assert {r["column_name"] for r in sparse_columns(empty, 0.6).filter("keep").collect()} == {"a", "b"}
