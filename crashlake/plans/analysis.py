@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crashlake.functions import day_of_week, duration_seconds, id_number_divisible
 from crashlake.operators.aggregates import approx_quantiles, exact_quantile, map_cell, top_per_group, top_rows
 from crashlake.operators.cleaning import join_locations
-from crashlake.operators.features import attach_weather_category
+from crashlake.operators.features import attach_weather_category, flag_features
 from crashlake.operators.joins import broadcast_if_small
 from crashlake.plans.base import FACT_CTES, facts, facts_and_locations, joined_facts, weather_lookup, with_ctes
 
@@ -100,8 +100,6 @@ ROAD_FEATURES = ["amenity", "crossing", "junction", "railway", "station", "stop"
 
 def road_feature_severity_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each road feature and its 0/1 value: accidents, mean severity, share of severity 4."""
-    from crashlake.operators.features import flag_features
-
     j = joined_facts(spark, data_dir)
     enc = j.select("severity", *[expr.alias(n) for n, expr in flag_features(j).items()])
     long = enc.unpivot("severity", ROAD_FEATURES, "feature", "value").filter(F.col("value").isNotNull())
