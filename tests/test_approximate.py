@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from crashlake.plans import analysis
@@ -58,5 +60,44 @@ def test_chi_square_statistic_matches_contingency_formula(spark, sf_mid):
         cols[r["severity"]] = cols.get(r["severity"], 0) + r["count"]
     stat = n * (sum(r["count"] ** 2 / (rows[r["w"]] * cols[r["severity"]]) for r in cells) - 1)
     assert abs(res["statistic"] - stat) <= 1e-6 * max(1.0, stat)
-    assert res["degrees_of_freedom"] == (len(rows) - 1) * (len(cols) - 1)
-    assert 0.0 <= res["p_value"] <= 1.0
+    dof = (len(rows) - 1) * (len(cols) - 1)
+    assert res["degrees_of_freedom"] == dof
+    assert res["p_value"] == pytest.approx(chi2_survival(stat, dof), abs=1e-9)
+
+
+def chi2_survival(x: float, k: int) -> float:
+    """P(X > x) for a chi-square variable with k degrees of freedom: the regularized upper
+    incomplete gamma Q(k/2, x/2), by series below a + 1 and continued fraction above."""
+    a, z = k / 2.0, x / 2.0
+    if z <= 0:
+        return 1.0
+    log_front = a * math.log(z) - z - math.lgamma(a)
+    if z < a + 1:
+        term = total = 1.0 / a
+        n = a
+        while abs(term) > 1e-17 * abs(total):
+            n += 1
+            term *= z / n
+            total += term
+        return 1.0 - total * math.exp(log_front)
+    b, c, d = z + 1 - a, 1e300, 1.0 / (z + 1 - a)
+    h = d
+    for i in range(1, 10_000):
+        an = -i * (i - a)
+        b += 2
+        d = an * d + b
+        d = 1e-300 if abs(d) < 1e-300 else d
+        c = b + an / c
+        c = 1e-300 if abs(c) < 1e-300 else c
+        d = 1.0 / d
+        delta = d * c
+        h *= delta
+        if abs(delta - 1) < 1e-16:
+            break
+    return math.exp(log_front) * h
+
+
+def test_chi2_survival_known_values():
+    assert chi2_survival(3.841458820694124, 1) == pytest.approx(0.05, abs=1e-9)
+    assert chi2_survival(2.0, 2) == pytest.approx(math.exp(-1.0), abs=1e-12)
+    assert chi2_survival(16.918977604620448, 9) == pytest.approx(0.05, abs=1e-9)
