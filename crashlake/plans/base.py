@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlake.config import run_folder
 from crashlake.operators.cleaning import CleanedReports, build_locations, clean_reports, join_locations, to_facts
-from crashlake.schema import HIGHWAY_KEYWORDS, RAW_COLUMNS, REQUIRED_COLUMNS
+from crashlake.schema import HIGHWAY_KEYWORDS, KEPT_COLUMNS, RAW_COLUMNS, REQUIRED_COLUMNS
 from crashlake.sources.tables import read_reports, read_weather_categories
 from pyspark.sql import types as T
 
@@ -38,7 +38,7 @@ def facts_and_locations(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def written_kept(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports surviving all cleaning steps, written once and read back."""
     path = f"{run_folder(spark, 'kept')}/kept_reports"
-    cleaned(spark, data_dir).kept.write.parquet(path)
+    cleaned(spark, data_dir).kept.select(*KEPT_COLUMNS).write.parquet(path)
     return spark.read.parquet(path)
 
 

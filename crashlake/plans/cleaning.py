@@ -33,7 +33,7 @@ from crashlake.plans.base import (
     with_ctes,
     written_kept,
 )
-from crashlake.schema import FACT_COLUMNS, RAW_NAMES, REQUIRED_COLUMNS
+from crashlake.schema import FACT_COLUMNS, KEPT_COLUMNS, RAW_NAMES, REQUIRED_COLUMNS
 from crashlake.sources.files import write_parquet, write_report
 from crashlake.sources.tables import read_reports
 from crashlake.streaming.jobs import LatestVersions
@@ -60,7 +60,7 @@ def run_cleaning(
         return df.observe(observations[name], F.count(F.lit(1)).alias("rows"))
 
     c = clean_reports(raw, most_severe=most_severe, versioned=versioned, tap=tap, order_by=order_by)
-    kept_path = write_parquet(c.kept, f"{out_dir}/kept_reports")
+    kept_path = write_parquet(c.kept.select(*KEPT_COLUMNS), f"{out_dir}/kept_reports")
     kept = spark.read.parquet(kept_path)
     facts_path = write_parquet(to_facts(kept).select(*FACT_COLUMNS), f"{out_dir}/accidents")
     locations_path = write_parquet(

@@ -106,6 +106,9 @@ FACT_SOURCES = [
 ]
 FACT_COLUMNS = [name for name, _ in FACT_SOURCES]
 
+# Raw columns that facts and locations are made of; the only ones that cleaning carries and writes.
+KEPT_COLUMNS = list(dict.fromkeys([*(source for _, source in FACT_SOURCES if source), *REQUIRED_COLUMNS]))
+
 # Location table, key first.
 LOCATION_COLUMNS = [
     "coordinates", "street", "city", "county", "state", "zipcode", "timezone", "highway",
