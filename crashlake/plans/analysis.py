@@ -13,12 +13,13 @@ from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashlake.config import run_folder
 from crashlake.functions import day_of_week, duration_seconds, id_number_divisible
 from crashlake.operators.aggregates import approx_quantiles, exact_quantile, map_cell, top_per_group, top_rows
 from crashlake.operators.cleaning import join_locations
 from crashlake.operators.features import attach_weather_category, flag_features
-from crashlake.operators.joins import broadcast_if_small
 from crashlake.plans.base import FACT_CTES, facts, facts_and_locations, joined_facts, weather_lookup, with_ctes
+from crashlake.sources.files import write_parquet
 
 
 
@@ -83,16 +84,21 @@ def hotspot_conditions(spark: SparkSession, data_dir: str, hot: int = 20) -> Dat
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accidents, severe accidents and mean severity by weekday (Monday 0) and start hour."""
-    return (
+    """Accidents, their mean severity and the share of severe ones by weekday (Monday 0) and start hour.
+
+    All 168 hours of the week have a row, also those without accidents.
+    """
+    key = ["start_day_of_week", "start_hour"]
+    counts = (
         facts(spark, data_dir)
-        .groupBy(day_of_week("start_time").alias("start_day_of_week"), F.hour("start_time").alias("start_hour"))
+        .groupBy(day_of_week("start_time").cast("int").alias(key[0]), F.hour("start_time").alias(key[1]))
         .agg(
-            F.count(F.lit(1)).alias("accidents"),
-            F.count(F.when(_severe(), 1)).alias("severe"),
-            F.avg("severity").alias("mean_severity"),
+            F.count(F.lit(1)).alias("accidents"), F.avg("severity").alias("mean_severity"),
+            F.avg(_severe().cast("double")).alias("severe_share"),
         )
     )
+    week = spark.range(7 * 24).select((F.floor(F.col("id") / 24)).cast("int").alias(key[0]), (F.col("id") % 24).cast("int").alias(key[1]))
+    return week.join(counts, key, "left").fillna(0, ["accidents"])
 
 
 ROAD_FEATURES = ["amenity", "crossing", "junction", "railway", "station", "stop", "traffic_signal", "civil_twilight", "highway"]
@@ -150,18 +156,19 @@ def top_streets_by_state(spark: SparkSession, data_dir: str, k: int = 5) -> Data
 def weather_severity_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's chi-square test of independence between weather category and severity.
 
-    Facts without a category form their own level (-1). The contingency counts are computed
-    distributed by ``ChiSquareTest``; only the statistic reaches the driver.
+    Facts without a category are left out. The contingency counts are computed distributed by
+    ``ChiSquareTest``; only the statistic reaches the driver.
     """
-    df = _with_category(spark, data_dir).select(
-        F.coalesce("weather_category", F.lit(-1)).cast("double").alias("weather_level"),
-        F.col("severity").cast("double").alias("label"),
+    pairs = _with_category(spark, data_dir).where("weather_category IS NOT NULL").select(
+        F.col("weather_category").cast("double").alias("weather_level"), F.col("severity").cast("double").alias("label")
     )
+    df = spark.read.parquet(write_parquet(pairs, f"{run_folder(spark, 'chi_square')}/pairs"))
     vec = VectorAssembler(inputCols=["weather_level"], outputCol="features").transform(df)
     res = ChiSquareTest.test(vec, "features", "label", flatten=True)
     return res.select(
+        F.lit(df.count()).cast("long").alias("facts"),
         F.col("statistic").alias("statistic"),
-        F.col("degreesOfFreedom").cast("int").alias("degrees_of_freedom"),
+        F.col("degreesOfFreedom").cast("int").alias("dof"),
         F.col("pValue").alias("p_value"),
     )
 
@@ -196,7 +203,7 @@ def duration_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _with_duration(facts(spark, data_dir))
     fences = duration_fences(d)
     outside = (
-        d.join(broadcast_if_small(fences.select("severity", "lower", "upper")), "severity")
+        d.join(fences.select("severity", "lower", "upper"), "severity")
         .groupBy("severity")
         .agg(F.count(F.when((F.col("duration_seconds") < F.col("lower")) | (F.col("duration_seconds") > F.col("upper")), 1)).alias("outliers"))
     )
@@ -206,7 +213,7 @@ def duration_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts whose duration lies within their severity's 1.5 IQR fences (inclusive)."""
     d = _with_duration(facts(spark, data_dir)).select("accident_id", "severity", "duration_seconds")
-    fences = broadcast_if_small(duration_fences(d).select("severity", "lower", "upper"))
+    fences = duration_fences(d).select("severity", "lower", "upper")
     return d.join(fences, "severity").filter(
         F.col("duration_seconds").between(F.col("lower"), F.col("upper"))
     ).select("accident_id", "severity", "duration_seconds")
@@ -298,8 +305,11 @@ WEEKDAY_HOUR_PROFILE_SQL = with_ctes(
     """
 SELECT CAST(isodow(start_time) - 1 AS INTEGER) AS start_day_of_week,
        CAST(hour(start_time) AS INTEGER) AS start_hour, count(*) AS accidents,
-       count(*) FILTER (WHERE severity >= 3) AS severe, avg(severity) AS mean_severity
-FROM facts GROUP BY 1, 2""",
+       avg(severity) AS mean_severity, avg(CAST(severity >= 3 AS INTEGER)) AS severe_share
+FROM facts GROUP BY 1, 2
+UNION ALL
+SELECT CAST(day AS INTEGER), CAST(hour AS INTEGER), 0, NULL, NULL FROM range(7) d(day), range(24) h(hour)
+WHERE NOT EXISTS (FROM facts WHERE isodow(start_time) - 1 = day AND hour(start_time) = hour)""",
 )
 
 ROAD_FEATURE_SEVERITY_RATES_SQL = with_ctes(

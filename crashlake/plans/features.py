@@ -76,7 +76,7 @@ def encode_categorical_indicators(spark: SparkSession, data_dir: str) -> DataFra
 def weekend_commute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekend flag, commute-hour flag and a cyclic encoding of the start time of day.
 
-    Commute hours are 07:00-09:59 and 16:00-18:59 on weekdays. The cyclic pair places
+    Commute hours are 08:00-09:59 and 16:00-17:59 on weekdays. The cyclic pair places
     23:59 next to 00:00, which seconds since midnight cannot.
     """
     f = facts(spark, data_dir)
@@ -87,7 +87,7 @@ def weekend_commute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return f.select(
         "accident_id",
         (weekday >= 5).cast("int").alias("is_weekend"),
-        ((weekday < 5) & (hour.between(7, 9) | hour.between(16, 18))).cast("int").alias("is_commute_hour"),
+        ((weekday < 5) & hour.isin(8, 9, 16, 17)).cast("int").alias("is_commute"),
         F.sin(angle).alias("time_sin"),
         F.cos(angle).alias("time_cos"),
     )
@@ -214,7 +214,7 @@ WEEKEND_COMMUTE_FEATURES_SQL = with_ctes(
     """
 SELECT accident_id,
   CAST(isodow(start_time) >= 6 AS INTEGER) AS is_weekend,
-  CAST(isodow(start_time) <= 5 AND (hour(start_time) BETWEEN 7 AND 9 OR hour(start_time) BETWEEN 16 AND 18) AS INTEGER) AS is_commute_hour,
+  CAST(isodow(start_time) <= 5 AND hour(start_time) IN (8, 9, 16, 17) AS INTEGER) AS is_commute,
   sin(2 * pi() * (hour(start_time) * 3600 + minute(start_time) * 60 + second(start_time)) / 86400.0) AS time_sin,
   cos(2 * pi() * (hour(start_time) * 3600 + minute(start_time) * 60 + second(start_time)) / 86400.0) AS time_cos
 FROM facts""",

@@ -52,7 +52,7 @@ def test_chi_square_statistic_matches_contingency_formula(spark, sf_mid):
 
     res = analysis.weather_severity_chi_square(spark, sf_mid).first()
     df = attach_weather_category(joined_facts(spark, sf_mid), weather_lookup(spark, sf_mid))
-    cells = df.groupBy(F.coalesce("weather_category", F.lit(-1)).alias("w"), "severity").count().collect()
+    cells = df.where("weather_category IS NOT NULL").groupBy(F.col("weather_category").alias("w"), "severity").count().collect()
     n = sum(r["count"] for r in cells)
     rows, cols = {}, {}
     for r in cells:
@@ -61,7 +61,7 @@ def test_chi_square_statistic_matches_contingency_formula(spark, sf_mid):
     stat = n * (sum(r["count"] ** 2 / (rows[r["w"]] * cols[r["severity"]]) for r in cells) - 1)
     assert abs(res["statistic"] - stat) <= 1e-6 * max(1.0, stat)
     dof = (len(rows) - 1) * (len(cols) - 1)
-    assert res["degrees_of_freedom"] == dof
+    assert (res["facts"], res["dof"]) == (n, dof)
     assert res["p_value"] == pytest.approx(chi2_survival(stat, dof), abs=1e-9)
 
 
