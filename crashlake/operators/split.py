@@ -6,8 +6,6 @@ a different cluster, or after losing executors, gives the same rows.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,19 +41,14 @@ def number_within_groups(df: DataFrame, group: str, key: str, buckets: int = 256
     )
 
 
-def _buckets_for(rows: float, rows_per_bucket: int) -> int:
-    return max(1, int(math.ceil(rows / rows_per_bucket)))
-
-
-def oversample(df: DataFrame, label: str, key: str, seed: int = 78, buckets: int | None = None,
-               rows_per_bucket: int = 1_000_000) -> DataFrame:
+def oversample(df: DataFrame, label: str, key: str, seed: int = 78, buckets: int = 1024) -> DataFrame:
     """Grow every class to the size of the largest by uniform draws with replacement.
 
     Returns every input row with ``copy`` 0, plus for each smaller class exactly
     (largest - class size) drawn rows; an original drawn k times appears with copy 1..k.
     The class sizes (one number per class) are the only values brought to the driver. Rows
-    are numbered within hash buckets sized to about ``rows_per_bucket`` rows, and the copies of
-    one original are numbered the same way, so neither a huge class nor a tiny class drawn
+    are numbered within a fixed number of hash buckets, so a class keeps its draws whatever its
+    size, and the copies of one original are numbered the same way, so neither a huge class nor a tiny class drawn
     many times is handled by a single task.
     """
     spark = df.sparkSession
@@ -83,10 +76,8 @@ def oversample(df: DataFrame, label: str, key: str, seed: int = 78, buckets: int
         "row_index",
         F.pmod(F.xxhash64(F.lit(seed), F.lit("oversample"), F.col("draw_no")), F.col("__n")).cast("long"),
     )
-    row_buckets = buckets or _buckets_for(largest, rows_per_bucket)
-    numbered = number_within_groups(df, label, key, row_buckets)
+    numbered = number_within_groups(df, label, key, buckets)
     drawn = numbered.join(draws.drop("__n"), [label, "row_index"]).drop("row_index")
-    most_draws_per_original = max(extra / n for _, n, extra in plan)
-    copies = number_within_groups(drawn, key, "draw_no", buckets or _buckets_for(most_draws_per_original, rows_per_bucket))
+    copies = number_within_groups(drawn, key, "draw_no", buckets)
     extras = copies.withColumn("copy", (F.col("row_index") + 1).cast("int")).drop("row_index", "draw_no")
     return originals.unionByName(extras.select(*originals.columns))
