@@ -50,8 +50,8 @@ def attach_weather_category(df: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def model_table(joined: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Target, 21 numeric features and 4 categoricals per fact, keyed by accident ID."""
+def model_table(joined: DataFrame, lookup: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Target, 21 numeric features and 4 categoricals per fact, keyed by accident ID; ``extra`` columns follow."""
     with_weather = attach_weather_category(joined, lookup)
     t = time_features(with_weather)
     flags = flag_features(with_weather)
@@ -74,7 +74,7 @@ def model_table(joined: DataFrame, lookup: DataFrame) -> DataFrame:
     return with_weather.select(
         "accident_id", F.col("severity").cast("int").alias("severity"),
         *[numeric[n].alias(n) for n in NUMERIC_FEATURES],
-        *[categorical[n].alias(n) for n in CATEGORICAL_FEATURES],
+        *[categorical[n].alias(n) for n in CATEGORICAL_FEATURES], *extra,
     )
 
 

@@ -1,25 +1,15 @@
-"""Join helpers with an explicit size check before any broadcast."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
-LOOKUP_BROADCAST_ROWS = 100_000
 
+def attach_lookup(df: DataFrame, lookup: DataFrame, on: str, value: str, out: str) -> DataFrame:
+    """Left join a lookup on exact equality of ``on``; unmatched rows get a null ``out``.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting at most ``max_rows + 1`` of its rows.
-
-    Beyond the bound the plain DataFrame is returned and the planner shuffles both sides.
+    Spark broadcasts the lookup while its size in bytes is below the session's threshold.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def attach_lookup(df: DataFrame, lookup: DataFrame, on: str, value: str, out: str) -> DataFrame:
-    """Left join a small lookup on exact equality of ``on``; unmatched rows get a null ``out``."""
-    small = broadcast_if_small(lookup.select(F.col(on).alias("__key"), F.col(value).alias(out)))
+    small = lookup.select(F.col(on).alias("__key"), F.col(value).alias(out))
     return df.join(small, df[on] == small["__key"], "left").drop("__key")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from crashlake.plans import analysis, base, features, ingest, models
+from crashlake.plans import analysis, base, cleaning, features, ingest, models
 from crashlake.schema import CATEGORICAL_FEATURES
 from crashlake.streaming import jobs as streams
 
@@ -40,7 +41,8 @@ def test_delimited_exports_read_back_whole(spark, sf_small):
 
 
 def test_network_history_has_twenty_passes(spark, sf_small):
-    h = models.network_training_history(spark, sf_small, passes=20).orderBy("pass_no").collect()
+    h = models.network_training_history(spark, sf_small).orderBy("pass_no").collect()
+    assert h[-1]["loss"] < h[0]["loss"]
     assert [r["pass_no"] for r in h] == list(range(1, 21))
     assert all(r["loss"] > 0 and 0 <= r["accuracy"] <= 1 and math.isfinite(r["loss"]) for r in h)
 
@@ -52,10 +54,37 @@ def test_weak_feature_selection_drops_only_weak_ones(spark, sf_small):
     assert 0 <= strong["accuracy"] <= 1
 
 
-def test_early_warning_stream_scores_every_complete_report(spark, sf_small):
-    scored = streams.stream_early_warning_scores(spark, sf_small)
-    assert scored.count() > 0
-    assert scored.filter(~F.col("prediction").between(1, 4)).count() == 0
-    assert scored.select(F.max(F.abs(F.aggregate("probability", F.lit(0.0), lambda a, x: a + x) - 1))).first()[0] < 1e-9
+@pytest.fixture(scope="module")
+def early_model(spark, sf_small):
+    return models.fit_early_warning(spark, sf_small)[1]
+
+
+def test_early_warning_stream_scores_live_reports(spark, sf_small, early_model, tmp_path):
     raw = spark.read.parquet(f"{sf_small}/accident_reports.parquet")
-    assert scored.count() <= raw.count()
+    # Made up for the test: reports of accidents that have not ended, some without wind speed.
+    live = raw.withColumns({
+        "end_time": F.lit(None).cast("string"), "severity": F.lit(None).cast("double"),
+        "wind_speed_mph": F.when(F.crc32("report_id") % 2 == 0, F.col("wind_speed_mph")),
+    })
+    live.coalesce(1).write.parquet(str(tmp_path / "raw"))
+    part = next((tmp_path / "raw").glob("part-*.parquet"))
+    part.rename(tmp_path / "accident_reports.parquet")
+    spark.read.parquet(f"{sf_small}/weather_categories.parquet").write.parquet(str(tmp_path / "weather_categories.parquet"))
+    scored = streams.stream_early_warning_scores(spark, str(tmp_path), early_model)
+    assert scored.count() == raw.count()
+    assert scored.where("prediction BETWEEN 1 AND 4").count() > 0
+    assert scored.where("(prediction IS NULL) <> (size(missing_features) > 0)").count() == 0
+    without_wind = scored.where(F.crc32("report_id") % 2 == 1)
+    assert without_wind.where("NOT array_contains(missing_features, 'wind_speed')").count() == 0
+
+
+def test_saved_model_scores_every_fact(spark, sf_small, early_model):
+    scored = models.score_reports_with_saved_model(spark, sf_small, early_model)
+    assert scored.count() == cleaning.clean_accident_reports(spark, sf_small).count()
+    assert scored.where("prediction IS NULL AND size(missing_features) = 0").count() == 0
+
+
+def test_week_profile_has_every_hour(spark, sf_small):
+    rows = {(r["start_day_of_week"], r["start_hour"]): r for r in analysis.weekday_hour_profile(spark, sf_small).collect()}
+    assert set(rows) == {(day, hour) for day in range(7) for hour in range(24)}
+    assert all((r["mean_severity"] is None) == (r["severe_share"] is None) == (r["accidents"] == 0) for r in rows.values())

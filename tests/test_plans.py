@@ -37,13 +37,19 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
         assert unused not in schema
 
 
-def test_lookup_broadcast_is_size_checked(spark, sf_small):
-    df = analysis.severity_by_highway_weather(spark, sf_small)
-    assert "BroadcastHashJoin" in plan_text(df)
-    from crashlake.operators.joins import broadcast_if_small
+def test_lookup_is_broadcast_by_its_size(spark, sf_small):
+    assert "BroadcastHashJoin" in plan_text(analysis.severity_by_highway_weather(spark, sf_small))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        assert "SortMergeJoin" in plan_text(analysis.severity_by_highway_weather(spark, sf_small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
-    big = spark.range(200)
-    assert "broadcast" not in broadcast_if_small(big, max_rows=100)._jdf.queryExecution().logical().toString().lower()
+
+def test_joined_jobs_write_no_unused_raw_column(spark, sf_small):
+    from crashlake.plans.base import written_kept
+
+    assert not {"description", "tmc", "number", "airport_code", "source"} & set(written_kept(spark, sf_small).columns)
 
 
 def test_hot_place_still_yields_one_location(spark, sf_small, tmp_path):
