@@ -6,13 +6,13 @@ child say how often a state passes on. Messages go up the tree and down again, w
 block's exact probability of being content; blocks above one half are the main text.
 
 Evidence and potentials are counted on labelled pages: those that mark their main text with ``article`` or
-``main``. Names that usually mark other parts of a page start with prior counts, so that they are
-recognised even if no labelled page has them.
+``main``. Names that usually mark a part of a page have fixed evidence, so that they are recognised
+even if no labelled page has them.
 
 Text: character references are decoded, white space within a block becomes one space, and blocks are
 joined in page order by a blank line. Defined results for odd rows: null, empty and text-free pages
 give an empty text. Cut-off and badly nested markup is read as far as it goes. Without labelled
-pages the prior counts decide alone.
+pages only such names decide.
 """
 
 from __future__ import annotations
@@ -45,7 +45,8 @@ MAIN_PARTS = frozenset("article main".split())
 PRIOR = 200
 MODEL_FEATURES = 20000
 LONGEST_STEP = 1.5  # how far one piece of evidence may move the log-odds; they overlap, so each counts for little
-MARKED_STEP = 8.0  # the same for names that mark a part of the page
+MARKED_STEP = 12.0  # what a name that marks a part of the page moves them
+LEAST_CHANGE = 0.1  # chance that a child differs from its parent, at least; marked articles hold few other parts, many pages do
 TRAINING_PAGES = 5000
 
 _TOKEN = re.compile(
@@ -197,15 +198,14 @@ class PageModel:
 def fit_page_model(counts: dict[tuple[str, bool], int]) -> PageModel:
     """Turn counts of evidence by state, as ``learn_pages`` gathers them, into a model."""
     counts = Counter(counts)
-    for name in OTHER_PARTS | MAIN_PARTS:
-        for kind in ("tag", "name"):
-            counts[f"{kind} {name}", name in MAIN_PARTS] += PRIOR
     blocks = {state: counts["blocks", state] + PRIOR for state in (False, True)}
     evidence = {}
-    for name in {name for name, _ in counts if name.startswith(("tag ", "name ", "length ", "links "))}:
+    marks = {f"{kind} {name}" for kind in ("tag", "name") for name in OTHER_PARTS | MAIN_PARTS}
+    for name in marks | {name for name, _ in counts if name.startswith(("tag ", "name ", "length ", "links "))}:
         odds = log((counts[name, True] + 1) / blocks[True]) - log((counts[name, False] + 1) / blocks[False])
-        most = MARKED_STEP if name.split()[1] in OTHER_PARTS | MAIN_PARTS else LONGEST_STEP
-        evidence[name] = max(-most, min(most, odds))
+        marked = name.split()[1]
+        sign = (marked in MAIN_PARTS) - (marked in OTHER_PARTS)
+        evidence[name] = sign * MARKED_STEP if sign else max(-LONGEST_STEP, min(LONGEST_STEP, odds))
 
     def passes(kind: str, prior: int) -> tuple[float, float, float, float]:
         other, content = (
@@ -214,7 +214,9 @@ def fit_page_model(counts: dict[tuple[str, bool], int]) -> PageModel:
         )
         return other[0] / sum(other), other[1] / sum(other), content[0] / sum(content), content[1] / sum(content)
 
-    return PageModel(evidence, -log1p(blocks[False]), passes("under", 1), passes("under marked", 100 * PRIOR))
+    nn, ny, yn, yy = passes("under", 1)
+    plain = min(nn, 1 - LEAST_CHANGE), max(ny, LEAST_CHANGE), max(yn, LEAST_CHANGE), min(yy, 1 - LEAST_CHANGE)
+    return PageModel(evidence, -log1p(blocks[False]), plain, passes("under marked", 100 * PRIOR))
 
 
 def count_evidence(pages: list[str | None]) -> Counter:

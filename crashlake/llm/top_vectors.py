@@ -30,9 +30,9 @@ from crashlake.llm.storage import store
 
 K = 5
 SCALE = 256
-QUERY_BLOCK = 512
-CANDIDATE_BLOCK = 4096
-STEP = 1024  # candidates scored between two updates of the score to beat
+QUERY_BLOCK = 2048
+CANDIDATE_BLOCK = 1024
+STEP = 256  # candidates scored between two updates of the score to beat
 
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
