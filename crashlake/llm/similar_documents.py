@@ -27,13 +27,13 @@ from math import log2
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.config import run_folder
 from crashlake.llm.components import connected_components
 from crashlake.llm.repeats import frequent_hashes
-from crashlake.llm.storage import store
+from crashlake.llm.storage import discard, store
 from crashlake.llm.text import byte_texts, gram_hashes, long_lists, word_hashes
 
 WORDS = 5
@@ -142,18 +142,28 @@ def _shingled(documents: DataFrame, key: str, text: str, words: int, percent: in
     )
 
 
-def _may_be_similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs whose sizes, or counts per hash range, rule out the required overlap."""
-    sides = [sets.select(F.col("doc").alias(k), F.col("size").alias(f"size_{k}"), F.col("profile").alias(f"profile_{k}")) for k in ("query", "doc")]
-    most = F.expr("aggregate(zip_with(profile_query, profile_doc, (x, y) -> least(x, y)), 0L, (sum, x) -> sum + x)")
-    return (
-        pairs.join(sides[0], "query").join(sides[1], "doc")
-        .where(f"100 * least(size_query, size_doc) >= {percent} * greatest(size_query, size_doc)")
-        .where(most * (100 + percent) >= percent * (F.col("size_query") + F.col("size_doc")))
-        .select("query", "doc")
+def _may_be_similar(percent: int) -> Column:
+    """Whether sizes and counts per hash range leave room for the overlap that ``query`` and ``doc`` need."""
+    most = F.expr("aggregate(zip_with(query_profile, profile, (x, y) -> least(x, y)), 0L, (sum, x) -> sum + x)")
+    return (F.least("query_size", "size") * 100 >= F.greatest("query_size", "size") * percent) & (
+        most * (100 + percent) >= (F.col("query_size") + F.col("size")) * percent
     )
 
 
+def _texts(documents: DataFrame, key: str, text: str, pairs: DataFrame) -> DataFrame:
+    """The texts of all documents in these pairs. A bit filter of their IDs spares the others the shuffle."""
+    wanted = pairs.select(F.explode(F.array("query", "doc")).alias("doc")).distinct()
+    known = documents.sparkSession.sparkContext.broadcast(frequent_hashes(wanted.select(F.array("doc").alias("doc")), "doc", 1, 16))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+            yield batch.filter(pa.array(known.value(docs)))
+
+    rows = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("doc is not null and text is not null")
+    return rows.mapInArrow(keep, "doc long, text string").join(wanted, "doc", "left_semi")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs that are similar. A query with many partners is searched in several blocks."""
     blocks = pairs.groupBy("query").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
@@ -202,7 +212,9 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     copies = store(
         every.join(first.where("copies > 1"), "fingerprint").where("doc > first").select("doc", "first").distinct(), folder, "copies"
     )
-    sets = every.where("size > 0 and doc is not null").join(copies, "doc", "left_anti")
+    sets = every.where("size > 0 and doc is not null")
+    profiles = sets.select("doc", "size", "profile")
+    as_query = profiles.select(F.col("doc").alias("query"), F.col("size").alias("query_size"), F.col("profile").alias("query_profile"))
 
     repeated = spark.sparkContext.broadcast(frequent_hashes(sets, "prefix"))
 
@@ -214,20 +226,16 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
             kept = repeated.value(flat)
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner[kept])), pa.array(flat[kept].view(np.int64))], ["doc", "shingle"])
 
-    postings = sets.select("doc", "prefix").mapInArrow(shared, "doc long, shingle long")
+    postings = sets.select("doc", "prefix").mapInArrow(shared, "doc long, shingle long").join(copies, "doc", "left_anti")
     postings = store(postings, folder, "postings")
-    candidates = postings.select("doc").distinct()
-    texts = store(
-        documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).join(candidates, "doc", "left_semi"),
-        folder, "texts",
-    )
 
     pivots = postings.groupBy("shingle").agg(
         F.count("*").alias("docs"), *(F.min(F.col("doc").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)).alias(f"pivot{i}") for i, x in enumerate(PIVOT_ORDERS))
     ).where("docs > 1").select("shingle", F.array_distinct(F.array(*(f"pivot{i}" for i in range(len(PIVOT_ORDERS))))).alias("pivots"))
     pairs = postings.join(pivots, "shingle").select(F.explode("pivots").alias("query"), "doc").where("query <> doc").distinct()
-    pairs = store(_may_be_similar(pairs, sets, percent), folder, "pivot-pairs")
-    links = store(_verified(pairs, texts, words, percent), folder, "pivot-links")
+    pairs = pairs.join(as_query, "query").join(profiles, "doc").where(_may_be_similar(percent)).select("query", "doc")
+    compared = store(pairs, folder, "pivot-pairs")
+    links = store(_verified(compared, _texts(documents, key, text, compared), words, percent), folder, "pivot-links")
     groups = connected_components(links, folder, "pivot-groups")
 
     placed = postings.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
@@ -237,14 +245,21 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
         .groupBy("shingle").agg(F.count("*").alias("groups"), F.max_by("component", "docs").alias("largest"))
         .where("groups > 1").select("shingle", "largest")
     )
-    outside = placed.join(largest, "shingle").where("component <> largest").select("shingle", F.col("doc").alias("query"), F.col("component").alias("own"))
-    pairs = outside.join(placed, "shingle").where("component <> own").select("query", "doc").distinct()
-    pairs = store(_may_be_similar(pairs, sets, percent), folder, "other-pairs")
-    more = store(_verified(pairs, texts, words, percent), folder, "other-links")
+    open_lists = store(placed.join(largest, "shingle").join(profiles, "doc"), folder, "open-lists")
+    outside = open_lists.where("component <> largest").select(
+        "shingle", F.col("doc").alias("query"), F.col("component").alias("own"), F.col("size").alias("query_size"), F.col("profile").alias("query_profile")
+    )
+    pairs = outside.join(open_lists, (outside["shingle"] == open_lists["shingle"]) & (F.col("component") != F.col("own")) & _may_be_similar(percent))
+    pairs = pairs.select(F.least("query", "doc").alias("query"), F.greatest("query", "doc").alias("doc")).distinct()
+    known = compared.select(F.least("query", "doc").alias("query"), F.greatest("query", "doc").alias("doc"))
+    others = store(pairs.join(known, ["query", "doc"], "left_anti"), folder, "other-pairs")
+    more = store(_verified(others, _texts(documents, key, text, others), words, percent), folder, "other-links")
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), folder, "groups")
 
     labels = every.select("doc", "size").join(copies, "doc", "left").withColumn("first", F.coalesce("first", "doc"))
-    return (
-        labels.join(groups.withColumnRenamed("node", "first"), "first", "left")
-        .select(F.col("doc").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
+    labels = labels.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
+        F.col("doc").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
     )
+    labels = store(labels, folder, "labels")
+    discard(spark, folder, "sets", "postings", "placed", "open-lists", "pivot-pairs", "other-pairs")
+    return labels
