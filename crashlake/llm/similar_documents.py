@@ -231,14 +231,17 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     pivots = postings.groupBy("shingle").agg(
         F.count("*").alias("docs"), *(F.min(F.col("doc").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)).alias(f"pivot{i}") for i, x in enumerate(PIVOT_ORDERS))
-    ).where("docs > 1").select("shingle", F.array_distinct(F.array(*(f"pivot{i}" for i in range(len(PIVOT_ORDERS))))).alias("pivots"))
+    ).where("docs > 1").select("shingle", "docs", F.array_distinct(F.array(*(f"pivot{i}" for i in range(len(PIVOT_ORDERS))))).alias("pivots"))
+    pivots = store(pivots, folder, "pivots")
     pairs = postings.join(pivots, "shingle").select(F.explode("pivots").alias("query"), "doc").where("query <> doc").distinct()
     pairs = pairs.join(as_query, "query").join(profiles, "doc").where(_may_be_similar(percent)).select("query", "doc")
     compared = store(pairs, folder, "pivot-pairs")
     links = store(_verified(compared, _texts(documents, key, text, compared), words, percent), folder, "pivot-links")
     groups = connected_components(links, folder, "pivot-groups")
 
-    placed = postings.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    # In a list with at most one document that is no pivot, every pair has been compared.
+    unfinished = postings.join(pivots.where("docs - size(pivots) > 1").select("shingle"), "shingle")
+    placed = unfinished.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     placed = store(placed, folder, "placed")
     largest = (
         placed.groupBy("shingle", "component").agg(F.count("*").alias("docs"))
@@ -261,5 +264,5 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
         F.col("doc").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
     )
     labels = store(labels, folder, "labels")
-    discard(spark, folder, "sets", "postings", "placed", "open-lists", "pivot-pairs", "other-pairs")
+    discard(spark, folder, "sets", "postings", "pivots", "placed", "open-lists", "pivot-pairs", "other-pairs")
     return labels
