@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from crashlake.config import run_folder
 from crashlake.llm.repeats import frequent_hashes
-from crashlake.llm.storage import store
+from crashlake.llm.storage import discard, store
 from crashlake.llm.text import byte_texts, gram_hashes, long_lists, sliding_min, word_hashes
 
 WINDOW = 50
@@ -64,6 +64,7 @@ def remove_repeated_passages(
 
     anchors = store(documents.select(text).mapInArrow(anchored, "anchors array<long>"), folder, "anchors")
     repeated = spark.sparkContext.broadcast(frequent_hashes(anchors, "anchors"))
+    discard(spark, folder, "anchors")
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
