@@ -131,16 +131,6 @@ class CleanedReports:
     def locations(self) -> DataFrame:
         return build_locations(self.kept)
 
-    def stages(self) -> list[tuple[str, DataFrame]]:
-        return [
-            ("raw", self.raw),
-            ("latest_versions", self.latest),
-            ("nulls_dropped", self.complete),
-            ("times_valid", self.timed),
-            ("deduplicated", self.kept),
-            ("locations", self.locations),
-        ]
-
 
 def _same(name: str, df: DataFrame) -> DataFrame:
     return df

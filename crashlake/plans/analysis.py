@@ -188,11 +188,12 @@ def automatic_weather_grouping(spark: SparkSession, data_dir: str, groups: int =
     )
 
 
-def duration_fences(d: DataFrame) -> DataFrame:
-    q = d.groupBy("severity").agg(
-        F.count(F.lit(1)).alias("facts"),
-        exact_quantile("duration_seconds", 0.25).alias("q1"),
-        exact_quantile("duration_seconds", 0.75).alias("q3"),
+def duration_fences(counts: DataFrame) -> DataFrame:
+    """Quartiles and 1.5 IQR fences per severity, from ``times``, the facts of every distinct duration."""
+    q = counts.groupBy("severity").agg(
+        F.sum("times").alias("facts"),
+        exact_quantile("duration_seconds", 0.25, F.col("times")).alias("q1"),
+        exact_quantile("duration_seconds", 0.75, F.col("times")).alias("q3"),
     )
     iqr = F.col("q3") - F.col("q1")
     return q.withColumn("lower", F.col("q1") - 1.5 * iqr).withColumn("upper", F.col("q3") + 1.5 * iqr)
@@ -200,12 +201,13 @@ def duration_fences(d: DataFrame) -> DataFrame:
 
 def duration_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per severity: exact quartiles of duration, 1.5 IQR fences and the outlier count."""
-    d = _with_duration(facts(spark, data_dir))
-    fences = duration_fences(d)
+    counts = _with_duration(facts(spark, data_dir)).groupBy("severity", "duration_seconds").agg(F.count("*").alias("times"))
+    counts = spark.read.parquet(write_parquet(counts, f"{run_folder(spark, 'durations')}/counts"))
+    fences = duration_fences(counts)
+    inside = F.col("duration_seconds").between(F.col("lower"), F.col("upper"))
     outside = (
-        d.join(fences.select("severity", "lower", "upper"), "severity")
-        .groupBy("severity")
-        .agg(F.count(F.when((F.col("duration_seconds") < F.col("lower")) | (F.col("duration_seconds") > F.col("upper")), 1)).alias("outliers"))
+        counts.join(fences.select("severity", "lower", "upper"), "severity")
+        .groupBy("severity").agg(F.sum(F.when(inside, 0).otherwise(F.col("times"))).alias("outliers"))
     )
     return fences.join(outside, "severity").select("severity", "facts", "q1", "q3", "lower", "upper", "outliers")
 
@@ -213,7 +215,9 @@ def duration_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts whose duration lies within their severity's 1.5 IQR fences (inclusive)."""
     d = _with_duration(facts(spark, data_dir)).select("accident_id", "severity", "duration_seconds")
-    fences = duration_fences(d).select("severity", "lower", "upper")
+    d = spark.read.parquet(write_parquet(d, f"{run_folder(spark, 'durations')}/facts"))
+    counts = d.groupBy("severity", "duration_seconds").agg(F.count("*").alias("times"))
+    fences = duration_fences(counts).select("severity", "lower", "upper")
     return d.join(fences, "severity").filter(
         F.col("duration_seconds").between(F.col("lower"), F.col("upper"))
     ).select("accident_id", "severity", "duration_seconds")

@@ -95,17 +95,9 @@ def read_joined_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count after each cleaning stage, from raw input to the location table."""
-    c = cleaned(spark, data_dir)
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(i).cast("int").alias("stage_no"), F.lit(name).alias("stage"), "row_count"
-        )
-        for i, (name, df) in enumerate(c.stages())
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = run_cleaning(spark, read_reports(spark, data_dir), run_folder(spark, "clean")).stage_counts
+    rows = [(number, name, counts[name]) for number, name in enumerate(STAGE_NAMES)]
+    return spark.createDataFrame(rows, "stage_no int, stage string, row_count long")
 
 
 def count_distinct_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

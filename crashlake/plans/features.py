@@ -95,7 +95,7 @@ def weekend_commute_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared, repeatable 75/25 split of the model table, by a seeded hash of the ID."""
-    return severity_features(spark, data_dir).select(
+    return facts(spark, data_dir).select(
         "accident_id", in_test_side("accident_id", 0.25, MODEL_SEED).alias("is_test")
     )
 
@@ -113,19 +113,21 @@ def standardize_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame
     return scaler.transform(table.select("accident_id", "is_test", *NUMERIC_FEATURES))
 
 
-def _stand_in_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return severity_features(spark, data_dir).filter(~id_number_divisible("accident_id", 4))
+def _training_severities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ID and severity of the training rows, written once because oversampling reads them several times."""
+    train = facts(spark, data_dir).filter(~id_number_divisible("accident_id", 4)).select("accident_id", "severity")
+    return spark.read.parquet(write_parquet(train, f"{run_folder(spark, 'training_severities')}/rows"))
 
 
 def oversample_severity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows (IDs not divisible by 4) with every severity grown to the largest class."""
-    train = _stand_in_train(spark, data_dir).select("accident_id", "severity")
+    train = _training_severities(spark, data_dir)
     return oversample(train, "severity", "accident_id", seed=MODEL_SEED)
 
 
 def severity_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per severity among training rows, before and after oversampling."""
-    train = _stand_in_train(spark, data_dir).select("accident_id", "severity")
+    train = _training_severities(spark, data_dir)
     over = oversample(train, "severity", "accident_id", seed=MODEL_SEED)
     before = train.groupBy("severity").agg(F.count(F.lit(1)).alias("row_count")).withColumn("stage", F.lit("train"))
     after = over.groupBy("severity").agg(F.count(F.lit(1)).alias("row_count")).withColumn("stage", F.lit("oversampled"))

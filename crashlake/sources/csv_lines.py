@@ -8,7 +8,8 @@ columns is null; times stay text.
 
 Parsing runs in the JVM CSV parser (``from_csv``), one line at a time and fully parallel.
 Fields are matched to names through each file's own header, so files may order columns
-differently.
+differently. A file without an ``ID`` column may name its first column anything else (some
+exports name it after the file); that column is then the ID.
 """
 
 from __future__ import annotations
@@ -60,10 +61,11 @@ def parse_report_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``lines`` has file_name, line_no and line. Returns (rows keyed by file_name and line_no,
     skipped counts with file_name, blank_lines, long_lines).
     """
+    # Position of every expected column in this file's header (0 when absent).
+    id_at, *others = [F.array_position("header", F.lit(h)).cast("int") for h in CSV_HEADER]
+    other_name = ~F.coalesce(F.get("header", F.lit(0)), F.lit("")).isin(*CSV_HEADER)
     headers = split_fields(lines.filter(F.col("line_no") == 1), "line", "header").select(
-        "file_name",
-        # Position of every expected column in this file's header (0 when absent).
-        F.array(*[F.array_position("header", F.lit(h)).cast("int") for h in CSV_HEADER]).alias("pos"),
+        "file_name", F.array(F.when((id_at == 0) & other_name, 1).otherwise(id_at), *others).alias("pos")
     )
     data = lines.filter(F.col("line_no") > 1).select(
         "file_name", "line_no", "line",

@@ -34,11 +34,10 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", key: str | None =
 def write_ordered_csv(df: DataFrame, path: str, order_by: list) -> str:
     """Write a small aggregate as one CSV file with a header, rows in the given order.
 
-    Meant for bounded report tables (one row per label, per class); the sort runs distributed
-    and the coalesce keeps the sorted partition order in the single output file.
+    Meant for bounded report tables (one row per label, per class), which one task can sort.
     """
     (
-        df.orderBy(*order_by).coalesce(1).write.mode("errorifexists")
+        df.coalesce(1).sortWithinPartitions(*order_by).write.mode("errorifexists")
         .option("header", True).option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False).csv(path)
     )

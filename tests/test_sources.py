@@ -105,3 +105,22 @@ def test_lookup_csv_with_blank_index_header(spark, tmp_path):
     path.write_text(",unique_values,counts,category\n0,Clear,10,0\n1,Light Rain,5,4\n2,Fair Skies ,1,1\n")
     got = sorted(tuple(r) for r in read_lookup_csv(spark, str(path)).collect())
     assert got == [("Clear", 0), ("Fair Skies ", 1), ("Light Rain", 4)]
+
+
+def test_first_column_is_the_id_under_any_other_name(spark):
+    from crashlake.sources.csv_lines import parse_report_lines
+
+    lines = [("a", 1, "Accidents_2019,Severity"), ("a", 2, "A-1,3"), ("b", 1, "Severity,Source"), ("b", 2, "2,MapQuest")]
+    rows, _ = parse_report_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+    assert {(r.report_id, r.severity) for r in rows.collect()} == {("A-1", 3.0), (None, 2.0)}
+
+
+def test_ordered_csv_keeps_its_order(spark, tmp_path):
+    from crashlake.sources.files import write_ordered_csv
+
+    counts = spark.range(300).selectExpr("concat('label ', id) AS unique_values", "id % 7 AS counts").repartition(9)
+    write_ordered_csv(counts, str(tmp_path / "labels"), [counts["counts"].desc(), counts["unique_values"].asc()])
+    (file,) = (tmp_path / "labels").glob("*.csv")
+    header, *found = file.read_text().splitlines()
+    assert header == "unique_values,counts"
+    assert found == [f"label {i},{i % 7}" for i in sorted(range(300), key=lambda i: (-(i % 7), f"label {i}"))]

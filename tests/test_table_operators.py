@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from crashlake.operators import tables as t
+from crashlake.operators.encoding import IndicatorEncoder, IndicatorEncoderModel
+from crashlake.operators.scaling import PopulationStandardScaler
 
 
 def test_drop_checks_names_and_sparse_columns_go(spark):
@@ -42,3 +45,18 @@ def test_profile_of_an_empty_table(spark):
     rows = {r["column_name"]: r for r in profile(empty).collect()}
     assert rows["a"]["nulls"] == 0 and rows["a"]["null_fraction"] == 0.0 and rows["b"]["distinct_values"] == 0
     assert {r["column_name"] for r in sparse_columns(empty, 0.6).filter("keep").collect()} == {"a", "b"}
+
+
+def test_levels_with_dots_and_backticks_encode_scale_and_reload(spark, tmp_path):
+    levels = ["N.E.", "N_E_", "calm", "Calm", "a`b"]
+    rows = spark.createDataFrame([(x,) for x in levels], "wind string")
+    encoder = IndicatorEncoder(inputCols=["wind"]).fit(rows)
+    names = encoder.output_columns()
+    assert len({n.lower() for n in names}) == len(levels)
+    encoder.write().save(str(tmp_path / "encoder"))
+    encoded = IndicatorEncoderModel.load(str(tmp_path / "encoder")).transform(rows)
+    assert encoded.columns == names
+    assert [sum(r) for r in encoded.collect()] == [1] * len(levels)
+    scaled = PopulationStandardScaler(inputCols=names).fit(encoded).transform(encoded)
+    features = VectorAssembler(inputCols=names, outputCol="features").transform(scaled)
+    assert {r.features.size for r in features.select("features").collect()} == {len(levels)}
