@@ -7,7 +7,8 @@ result is exact: every group of documents that links connect gets one label.
 2. Similar sets must share one of their rarest shingles (the prefix filter). Only prefix shingles
    that occur in several documents go into the inverted lists.
 3. A few documents of every list are its pivots. Each is looked up among the others by a
-   T-occurrence search, which merges short lists and probes long ones.
+   T-occurrence search, which merges short lists and probes long ones. Each document meets one
+   pivot first; the others are looked up only if that left them in different groups.
 4. Lists whose documents then still lie in several groups are finished by comparing the documents
    outside the list's largest group with all others in it. A group of copies thus costs
    a few comparisons per document instead of one for every pair.
@@ -40,7 +41,7 @@ WORDS = 5
 PERCENT = 80
 FREQUENT_SHINGLES = 1 << 18  # how many of the most frequent shingles sort last; any number gives the same groups
 PIVOT_ORDERS = (0, 0x5DEECE66D5A5A, 0x2545F4914F6CD, 0x369DEA0F31A53)  # each finds another smallest ID
-PROFILE_CELLS = 128
+PROFILE_CELLS = 128  # a power of two
 BLOCK = 256  # documents that one search looks at together
 PROBE_COST = 0.01  # weight of a binary search against a step of the merge
 
@@ -130,7 +131,7 @@ def _shingled(documents: DataFrame, key: str, text: str, words: int, percent: in
                     often = np.where(common[at] == found, counts[at], 0)
                     found = found[np.argsort(often, kind="stable")] if often.any() else found
                 prefixes.append(found[:size])
-                profiles.append(np.bincount((found >> np.uint64(57)).astype(np.int64), minlength=PROFILE_CELLS).astype(np.int32))
+                profiles.append(np.bincount((found >> np.uint64(65 - PROFILE_CELLS.bit_length())).astype(np.int64), minlength=PROFILE_CELLS).astype(np.int32))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([len(x) for x in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(x.tobytes()) for x in sets], pa.binary()),
@@ -200,6 +201,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     )
 
 
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose documents lie in different groups so far."""
+    for side in ("query", "doc"):
+        pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group")), side, "left")
+    return pairs.where(F.coalesce("query_group", "query") != F.coalesce("doc_group", "doc")).select("query", "doc")
+
+
 def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Label each document with the smallest ID in its group of similar documents.
 
@@ -207,15 +215,12 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "similar-documents")
-    every = store(_shingled(documents, key, text, words, percent), folder, "sets")
+    every = store(_shingled(documents, key, text, words, percent), folder, "prefixes")
     first = every.where("size > 0 and doc is not null").groupBy("fingerprint").agg(F.min("doc").alias("first"), F.count("*").alias("copies"))
     copies = store(
         every.join(first.where("copies > 1"), "fingerprint").where("doc > first").select("doc", "first").distinct(), folder, "copies"
     )
     sets = every.where("size > 0 and doc is not null")
-    profiles = sets.select("doc", "size", "profile")
-    as_query = profiles.select(F.col("doc").alias("query"), F.col("size").alias("query_size"), F.col("profile").alias("query_profile"))
-
     repeated = spark.sparkContext.broadcast(frequent_hashes(sets, "prefix"))
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,16 +233,31 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     postings = sets.select("doc", "prefix").mapInArrow(shared, "doc long, shingle long").join(copies, "doc", "left_anti")
     postings = store(postings, folder, "postings")
+    every = store(every.select("doc", "size", "profile"), folder, "sets")
+    discard(spark, folder, "prefixes")
+    profiles = every.where("size > 0 and doc is not null")
+    as_query = profiles.select(F.col("doc").alias("query"), F.col("size").alias("query_size"), F.col("profile").alias("query_profile"))
 
     pivots = postings.groupBy("shingle").agg(
         F.count("*").alias("docs"), *(F.min(F.col("doc").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)).alias(f"pivot{i}") for i, x in enumerate(PIVOT_ORDERS))
     ).where("docs > 1").select("shingle", "docs", F.array_distinct(F.array(*(f"pivot{i}" for i in range(len(PIVOT_ORDERS))))).alias("pivots"))
     pivots = store(pivots, folder, "pivots")
-    pairs = postings.join(pivots, "shingle").select(F.explode("pivots").alias("query"), "doc").where("query <> doc").distinct()
+    pairs = postings.join(pivots, "shingle").select(F.explode("pivots").alias("query"), "doc").where("query <> doc")
+    pairs = pairs.groupBy(F.least("query", "doc").alias("low"), F.greatest("query", "doc").alias("high")).agg(F.min("query").alias("query"))
+    pairs = pairs.select("query", F.expr("if(query = low, high, low)").alias("doc"))
     pairs = pairs.join(as_query, "query").join(profiles, "doc").where(_may_be_similar(percent)).select("query", "doc")
     compared = store(pairs, folder, "pivot-pairs")
-    links = store(_verified(compared, _texts(documents, key, text, compared), words, percent), folder, "pivot-links")
-    groups = connected_components(links, folder, "pivot-groups")
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        return store(_verified(pairs, _texts(documents, key, text, pairs), words, percent), folder, f"{name}-links")
+
+    def joined(groups: DataFrame, links: DataFrame, name: str) -> DataFrame:
+        return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links), folder, name)
+
+    nearest = store(compared.groupBy("doc").agg(F.min("query").alias("query")).select("query", "doc"), folder, "first-pairs")
+    groups = connected_components(linked(nearest, "first"), folder, "first-groups")
+    further = store(_apart(compared.join(nearest, ["query", "doc"], "left_anti"), groups), folder, "further-pairs")
+    groups = joined(groups, linked(further, "further"), "pivot-groups")
 
     # In a list with at most one document that is no pivot, every pair has been compared.
     unfinished = postings.join(pivots.where("docs - size(pivots) > 1").select("shingle"), "shingle")
@@ -256,13 +276,12 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     pairs = pairs.select(F.least("query", "doc").alias("query"), F.greatest("query", "doc").alias("doc")).distinct()
     known = compared.select(F.least("query", "doc").alias("query"), F.greatest("query", "doc").alias("doc"))
     others = store(pairs.join(known, ["query", "doc"], "left_anti"), folder, "other-pairs")
-    more = store(_verified(others, _texts(documents, key, text, others), words, percent), folder, "other-links")
-    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), folder, "groups")
+    groups = joined(groups, linked(others, "other"), "groups")
 
     labels = every.select("doc", "size").join(copies, "doc", "left").withColumn("first", F.coalesce("first", "doc"))
     labels = labels.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         F.col("doc").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
     )
     labels = store(labels, folder, "labels")
-    discard(spark, folder, "sets", "postings", "pivots", "placed", "open-lists", "pivot-pairs", "other-pairs")
+    discard(spark, folder, "sets", "postings", "pivots", "placed", "open-lists", "pivot-pairs", "first-pairs", "further-pairs", "other-pairs")
     return labels
