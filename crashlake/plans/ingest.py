@@ -73,12 +73,12 @@ def stage_delimited_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "table_name string, rows_written bigint, rows_read bigint")
 
 
-def load_accident_database(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_accident_database(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load locations, then facts, into a table store; each table is published atomically,
-    and a rerun publishes the same rows again. Returns the row count each table holds."""
+    and a rerun with the same ``root`` publishes a new version of each. Returns the row count each table holds."""
     folder = run_folder(spark, "store")
     run = run_cleaning(spark, read_reports(spark, data_dir), f"{folder}/cleaned")
-    store = TableStore(spark, f"{folder}/tables")
+    store = TableStore(spark, root or f"{folder}/tables")
     store.load("accident_location", spark.read.parquet(run.locations_path))
     store.load("accidents", spark.read.parquet(run.facts_path))
     rows = [(t, store.read(t).count()) for t in ("accident_location", "accidents")]
