@@ -51,6 +51,7 @@ TRAINING_PAGES = 5000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"  # ends at its own tag
     r"|<(?P<skip>script|style|title|noscript|template|textarea|select|iframe|svg|object)\b[^>]*>.*?(?:</(?P=skip)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|</?[a-zA-Z!?][^>]*(?:>|\Z)",

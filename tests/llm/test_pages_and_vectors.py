@@ -15,6 +15,7 @@ PAGES = {
     '<nav><a href="/">Home</a></nav><article><h1>Fish &amp; chips</h1><p><b>Hot<br>food<p>x &lt; y</article><footer>&copy; me</footer>': "Fish & chips\n\nHot food\n\nx < y",
     "<head><title>T</title><script>var a = '<p>no</p>'</script></head><body><article><p>Kept<aside>Other</aside><!-- <p>gone</p> --><form><p>Join</p></form></article>": "Kept",
     f"<div class='menu'><a href='/'>Home</a></div><div class='story'><p>{LONG}</p><p>{LONG}</p><div class='comments'><p>{LONG}</p></div></div>": f"{LONG}\n\n{LONG}",
+    '<nav><a href="/"><svg class="icon" /></a></nav><article><p>After<svg/> icons</p></article><svg><text>Drawn</text></svg>': "After icons",
     "<article><p>Cut of": "Cut of",
     "": "",
 }
