@@ -234,7 +234,7 @@ def count_evidence(pages: list[str | None]) -> Counter:
 
 
 def learn_pages(pages: DataFrame, html: str = "html", most_pages: int = TRAINING_PAGES) -> PageModel:
-    """Count evidence on about ``most_pages`` pages, picked by hash; the most frequent kinds make the model."""
+    """Count evidence on about ``most_pages`` labelled pages, picked by hash; the most frequent kinds make the model."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,8 +242,9 @@ def learn_pages(pages: DataFrame, html: str = "html", most_pages: int = TRAINING
             names, labels = zip(*counts) if counts else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(labels, pa.bool_()), pa.array(counts.values(), pa.int64())], ["name", "label", "n"])
 
-    share = min(1.0, most_pages / max(1, pages.count()))
-    picked = pages.select(html).where(F.pmod(F.xxhash64(html), F.lit(1 << 20)) < int(share * (1 << 20)))
+    labelled = pages.select(html).where(F.col(html).rlike(rf"(?i)<({'|'.join(sorted(MAIN_PARTS))})[\s/>]"))
+    share = min(1.0, most_pages / max(1, labelled.count()))
+    picked = labelled.where(F.pmod(F.xxhash64(html), F.lit(1 << 20)) < int(share * (1 << 20)))
     counts = (
         picked.mapInArrow(count, "name string, label boolean, n long").groupBy("name", "label").agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "name", "label").limit(MODEL_FEATURES)

@@ -28,6 +28,12 @@ def test_main_text_of_odd_pages(spark, sf_mid):
     assert [r.found for r in found] == [*PAGES.values(), ""]
 
 
+def test_model_learns_from_the_few_labelled_pages(spark):
+    pages = [f"<div><p>Page {i}</p></div>" for i in range(400)] + [f"<Article><p class='tale'>Story {i}</p></article>" for i in range(8)]
+    model = learn_pages(spark.createDataFrame([(x,) for x in pages], "html string"), most_pages=8)
+    assert "name tale" in model.evidence
+
+
 def test_top_vectors_match_scoring_all(spark):
     draw = np.random.default_rng(5)
     vectors = [draw.normal(size=8).tolist() for _ in range(300)]
