@@ -6,11 +6,15 @@ table and returns one row per input row unless it says otherwise.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.config import run_folder
+from crashlake.llm.centroids import cluster_vectors
 from crashlake.llm.decontamination import find_benchmark_passages
+from crashlake.llm.exact_copies import group_exact_copies
 from crashlake.llm.languages import identify_language, learn_languages
 from crashlake.llm.mixing import mix_sources
 from crashlake.llm.page_text import learn_pages, main_text
@@ -97,6 +101,25 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def cluster_all_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster and distance, with the sum of distances per cluster and over all, and a digest of the centroid."""
+    assigned, centroids = cluster_vectors(_table(spark, data_dir, "embeddings"))
+    assigned = store(assigned, run_folder(spark, "clusters"), "assigned")
+    digests = [hashlib.sha256(",".join(map(str, x)).encode()).hexdigest() for x in centroids]
+    sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).collect()  # one row per centroid
+    inertia = sum(x.cluster_inertia for x in sums)
+    clusters = spark.createDataFrame(
+        [(x.cluster, x.cluster_inertia, inertia, digests[x.cluster]) for x in sums],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return assigned.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def group_equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of those with the same text, and a digest of every text."""
+    return group_exact_copies(_table(spark, data_dir, "documents"), digest_all=True)
+
+
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, data_dir, "pages")
