@@ -99,6 +99,12 @@ def highway_flag(street: Column | str, keywords: Sequence[str] = HIGHWAY_KEYWORD
     return F.when(contains_any(street, keywords), F.lit("Y")).otherwise(F.lit("N"))
 
 
+def location_columns() -> list[Column]:
+    """The location row that a fact with its address gives, key first."""
+    made = {"zipcode": strip_zip_suffix("zipcode"), "highway": highway_flag("street")}
+    return [made.get(name, F.col(name)).alias(name) for name in LOCATION_COLUMNS]
+
+
 def build_locations(kept: DataFrame) -> DataFrame:
     """One address row per coordinate key, from its most severe report (ties: lowest ID)."""
     ranked = kept.select(
@@ -106,11 +112,7 @@ def build_locations(kept: DataFrame) -> DataFrame:
         "severity", "report_id", "street", "city", "county", "state", "zipcode", "timezone",
     )
     winners = keep_first(ranked, ["coordinates"], [F.col("severity").desc(), F.col("report_id").asc()])
-    return winners.select(
-        "coordinates", "street", "city", "county", "state",
-        strip_zip_suffix("zipcode").alias("zipcode"), "timezone",
-        highway_flag("street").alias("highway"),
-    ).select(*LOCATION_COLUMNS)
+    return winners.select(*location_columns())
 
 
 @dataclass

@@ -36,7 +36,7 @@ from crashlake.plans.base import (
 from crashlake.schema import FACT_COLUMNS, KEPT_COLUMNS, RAW_NAMES, REQUIRED_COLUMNS
 from crashlake.sources.files import write_parquet, write_report
 from crashlake.sources.tables import read_reports
-from crashlake.streaming.jobs import LatestVersions
+from crashlake.streaming.reports import LatestVersions
 
 STAGE_NAMES = ["raw", "latest_versions", "nulls_dropped", "times_valid", "deduplicated", "locations"]
 
