@@ -267,14 +267,14 @@ def cluster_accident_hotspots(spark: SparkSession, data_dir: str, k: int = 20, s
 
 _DURATION = "CAST(epoch_us(end_time) - epoch_us(start_time) AS DOUBLE) / 1e6"
 _CELLS = "CAST(floor(start_lat * 10) AS INTEGER) AS cell_y, CAST(floor(start_lng * 10) AS INTEGER) AS cell_x"
-_CATEGORY_CTE = FACT_CTES + """,
+CATEGORY_CTES = FACT_CTES + """,
 categorized AS (
   SELECT j.*, CAST(w.category AS INTEGER) AS weather_category
   FROM joined j LEFT JOIN weather_categories w ON j.weather_condition = w.weather_condition
 )"""
 
 SEVERITY_BY_HIGHWAY_WEATHER_SQL = with_ctes(
-    _CATEGORY_CTE,
+    CATEGORY_CTES,
     f"""
 SELECT severity, highway, weather_category, count(*) AS accidents,
        avg({_DURATION}) AS mean_duration_seconds
@@ -295,7 +295,7 @@ ranked_cells AS (
 ACCIDENT_HOTSPOT_CELLS_SQL = with_ctes(FACT_CTES + _HOT_CELLS_CTE, "SELECT * FROM ranked_cells WHERE rank_no <= 100")
 
 HOTSPOT_CONDITIONS_SQL = with_ctes(
-    _CATEGORY_CTE + _HOT_CELLS_CTE,
+    CATEGORY_CTES + _HOT_CELLS_CTE,
     f"""
 SELECT c.cell_y, c.cell_x, c.weather_category, CAST(hour(c.start_time) AS INTEGER) AS start_hour,
        count(*) AS accidents, avg(c.severity) AS mean_severity
@@ -339,7 +339,7 @@ FROM long WHERE value IS NOT NULL GROUP BY 1, 2""",
 )
 
 WEATHER_CATEGORY_SEVERITY_SHARES_SQL = with_ctes(
-    _CATEGORY_CTE,
+    CATEGORY_CTES,
     """
 SELECT weather_category, severity, count(*) AS accidents,
        count(*) / sum(count(*)) OVER (PARTITION BY weather_category) AS share

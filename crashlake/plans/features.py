@@ -168,7 +168,7 @@ _FLAGS_SQL = """
 
 ENCODE_BINARY_FLAGS_SQL = with_ctes(FACT_CTES, f"SELECT accident_id, {_FLAGS_SQL} FROM joined")
 
-_MODEL_TABLE_CTE = FACT_CTES + f""",
+MODEL_TABLE_CTES = FACT_CTES + f""",
 model_table AS (
   SELECT j.accident_id, j.severity, j.start_lat, j.start_lng, j.distance, j.temperature,
     j.humidity, j.pressure, j.visibility, j.wind_speed, j.precipitation, {_FLAGS_SQL.replace('CAST(', 'CAST(j.').replace('CASE ', 'CASE j.')},
@@ -179,10 +179,10 @@ model_table AS (
   FROM joined j LEFT JOIN weather_categories w ON j.weather_condition = w.weather_condition
 )"""
 
-BUILD_SEVERITY_FEATURES_SQL = with_ctes(_MODEL_TABLE_CTE, "SELECT * FROM model_table")
+BUILD_SEVERITY_FEATURES_SQL = with_ctes(MODEL_TABLE_CTES, "SELECT * FROM model_table")
 
 SPLIT_TRAIN_TEST_SQL = with_ctes(
-    _MODEL_TABLE_CTE,
+    MODEL_TABLE_CTES,
     f"""
 SELECT accident_id,
   CAST(('0x' || substr(md5('{MODEL_SEED}:split:' || accident_id), 1, 8))::UBIGINT AS DOUBLE) / 4294967296.0 < 0.25 AS is_test
@@ -192,7 +192,7 @@ FROM model_table""",
 _STAND_IN_TEST = "CAST(substr(accident_id, 3) AS HUGEINT) % 4 = 0"
 
 STANDARDIZE_FEATURE_COLUMNS_SQL = with_ctes(
-    _MODEL_TABLE_CTE + ",\nmoments AS (SELECT "
+    MODEL_TABLE_CTES + ",\nmoments AS (SELECT "
     + ", ".join(
         f"avg({c}) AS m_{c}, CASE WHEN coalesce(stddev_pop({c}), 0) = 0 THEN 1.0 ELSE stddev_pop({c}) END AS s_{c}"
         for c in NUMERIC_FEATURES
@@ -204,7 +204,7 @@ STANDARDIZE_FEATURE_COLUMNS_SQL = with_ctes(
 )
 
 SEVERITY_CLASS_COUNTS_SQL = with_ctes(
-    _MODEL_TABLE_CTE + f""",
+    MODEL_TABLE_CTES + f""",
 train AS (SELECT severity, count(*) AS n FROM model_table WHERE NOT ({_STAND_IN_TEST}) GROUP BY severity)""",
     """
 SELECT 'train' AS stage, severity, n AS row_count FROM train

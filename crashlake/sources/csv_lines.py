@@ -65,24 +65,20 @@ def parse_report_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     id_at, *others = [F.array_position("header", F.lit(h)).cast("int") for h in CSV_HEADER]
     other_name = ~F.coalesce(F.get("header", F.lit(0)), F.lit("")).isin(*CSV_HEADER)
     headers = split_fields(lines.filter(F.col("line_no") == 1), "line", "header").select(
-        "file_name", F.array(F.when((id_at == 0) & other_name, 1).otherwise(id_at), *others).alias("pos")
+        "file_name", F.array(F.when((id_at == 0) & other_name, 1).otherwise(id_at), *others).alias("pos"),
+        field_count(F.col("line")).alias("columns"),
     )
-    data = lines.filter(F.col("line_no") > 1).select(
-        "file_name", "line_no", "line",
-        is_blank(F.col("line")).alias("blank"),
-        field_count(F.col("line")).alias("fields"),
+    data = lines.filter(F.col("line_no") > 1).join(headers, "file_name").select(
+        "file_name", "line_no", "line", "pos", is_blank(F.col("line")).alias("blank"),
+        (field_count(F.col("line")) > F.col("columns")).alias("long"),
     )
     skipped = data.groupBy("file_name").agg(
-        F.count_if(F.col("blank")).alias("blank_lines"),
-        F.count_if(~F.col("blank") & (F.col("fields") > MAX_FIELDS)).alias("long_lines"),
+        F.count_if("blank").alias("blank_lines"), F.count_if(~F.col("blank") & F.col("long")).alias("long_lines")
     )
-    kept = split_fields(
-        data.filter(~F.col("blank") & (F.col("fields") <= MAX_FIELDS)), "line", "values"
-    ).select(
-        "file_name", "line_no",
+    with_header = split_fields(data.filter(~F.col("blank") & ~F.col("long")), "line", "values").select(
+        "file_name", "line_no", "pos",
         F.transform("values", lambda v: F.when(~v.isin(*CSV_NULL_TOKENS) & (v != F.lit("")), v)).alias("values"),
     )
-    with_header = kept.join(headers, "file_name", "inner")
     cols = []
     for i, (name, dtype) in enumerate(RAW_COLUMNS):
         pos = F.col("pos")[i]
