@@ -6,8 +6,11 @@ also occurs in a document with a smaller ID. The search takes two passes over th
 1. Every window is counted under its anchor, the smallest hash of the shorter word runs inside it.
    Equal windows have equal anchors, so the merged count-min sketch never estimates a
    window's count too low, while it holds only a few anchors for each hundred words.
-2. Windows whose anchor may be repeated are grouped exactly by their own hash, and those that
-   start in a smaller ID as well mark their words.
+2. Windows whose anchor may be repeated are grouped exactly by their own hash, which leaves the smallest ID of each.
+
+Every document then gets the list of windows that it is the first to hold. Its other windows with a
+repeated anchor occur in an earlier document, so the words they cover are removed. A passage that very many documents
+share is thus reduced to one row per task before it moves, and no document learns of all its copies.
 
 Defined results for odd rows: null and blank texts have no words and an empty result. Texts shorter
 than a window are kept whole. Rows without an ID are kept whole and never count as earlier.
@@ -38,11 +41,13 @@ def _anchors(hashes: np.ndarray, window: int, anchor: int) -> np.ndarray:
     return sliding_min(runs, window - anchor + 1) if len(hashes) >= window else runs[:0]
 
 
-def remove_words(words: list[bytes], starts: list[int], window: int) -> list[bytes]:
+def remove_words(words: list[bytes], starts: np.ndarray, window: int) -> list[bytes]:
     """The words that no window from these starts covers."""
+    if not len(starts):
+        return words
     change = np.zeros(len(words) + 1, np.int64)
     np.add.at(change, starts, 1)
-    np.add.at(change, np.asarray(starts) + window, -1)
+    np.add.at(change, starts + window, -1)
     return [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
 
 
@@ -66,46 +71,39 @@ def remove_repeated_passages(
     repeated = spark.sparkContext.broadcast(frequent_hashes(anchors, "anchors"))
     discard(spark, folder, "anchors")
 
-    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def candidates(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of the windows that may be repeated."""
+        hashes = word_hashes(words)
+        starts = np.flatnonzero(repeated.value(_anchors(hashes, window, anchor)))
+        return starts, gram_hashes(hashes, window)[starts]
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, kept, windows, starts = [], [], [], []
-            for x in byte_texts(batch.column(1)):
-                words = (x or b"").split()
-                hashes = word_hashes(words)
-                at = np.flatnonzero(repeated.value(_anchors(hashes, window, anchor)))
-                counts.append(len(words))
-                kept.append(b" ".join(words))
-                windows.append(gram_hashes(hashes, window)[at])
-                starts.append(at)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(counts, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string()), long_lists(windows), long_lists(starts),
-            ], ["doc", "n_words", "kept", "windows", "starts"])
-
-    searched_schema = "doc long, n_words long, kept string, windows array<long>, starts array<long>"
-    rows = documents.select(F.col(key).cast("long"), text).mapInArrow(searched, searched_schema)
-    rows = store(rows.withColumn("text_key", F.xxhash64("kept")), folder, "windows")
-    windows = rows.where("doc is not null and size(windows) > 0").select(
-        "doc", "text_key", F.explode(F.arrays_zip("windows", "starts")).alias("at")
-    ).select("doc", "text_key", F.col("at.windows").alias("window"), F.col("at.starts").alias("start"))
-    first = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("window", "first")
-    covered = windows.join(first, "window").where("doc > first").groupBy("doc", "text_key").agg(F.collect_list("start").alias("covered"))
+            docs = batch.column(0).to_numpy()
+            found = [candidates(x.split())[1] for x in byte_texts(batch.column(1))]
+            owners = np.repeat(docs, [len(x) for x in found])
+            order = np.argsort(owners, kind="stable")
+            windows, first = np.unique(np.concatenate(found)[order], return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(windows.view(np.int64)), pa.array(owners[order][first])], ["window", "doc"])
+
+    rows = documents.select(F.col(key).cast("long").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
+    windows = rows.where("doc is not null").mapInArrow(held, "window long, doc long").groupBy("window").agg(F.min("doc").alias("doc"))
+    firsts = windows.groupBy("doc").agg(F.collect_list("window").alias("firsts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, count, kept, covered_starts = batch.columns
-            left = [
-                x.split() if starts is None else remove_words(x.split(), starts, window)
-                for x, starts in zip(byte_texts(kept), covered_starts.to_pylist())
-            ]
-            removed = [n - len(x) for n, x in zip(count.to_pylist(), left)]
-            yield pa.RecordBatch.from_arrays(
-                [doc, count, pa.array(removed, pa.int64()), pa.array([b" ".join(x) for x in left], pa.binary()).cast(pa.string())],
-                ["doc", "n_words", "n_removed", "kept"],
-            )
-
-    maybe = F.col("doc").isNotNull() & (F.size("windows") > 0)
-    whole = rows.where(~maybe).select("doc", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept")
-    changed = rows.where(maybe).select("doc", "text_key", "n_words", "kept").join(covered, ["doc", "text_key"], "left").select(
-        "doc", "n_words", "kept", "covered"
-    ).mapInArrow(cut, "doc long, n_words long, n_removed long, kept string")
-    return whole.unionByName(changed).withColumnRenamed("doc", key)
+            counts, kept = [], []
+            for doc, x, first in zip(batch.column(0), byte_texts(batch.column(1)), batch.column(2)):
+                words = x.split()
+                counts.append(len(words))
+                if doc.is_valid:
+                    starts, hashes = candidates(words)
+                    own = first.values.to_numpy().view(np.uint64) if first.is_valid else hashes[:0]
+                    words = remove_words(words, starts[~np.isin(hashes, own)], window)
+                kept.append(words)
+            removed = [n - len(x) for n, x in zip(counts, kept)]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array([b" ".join(x) for x in kept], pa.binary()).cast(pa.string()),
+            ], ["doc", "n_words", "n_removed", "kept"])
+
+    return rows.join(firsts, "doc", "left").mapInArrow(cut, "doc long, n_words long, n_removed long, kept string").withColumnRenamed("doc", key)
