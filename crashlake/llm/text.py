@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 16  # about 10 MB in every Python worker
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
