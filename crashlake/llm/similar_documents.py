@@ -43,6 +43,7 @@ FREQUENT_SHINGLES = 1 << 18  # how many of the most frequent shingles sort last;
 PIVOT_ORDERS = (0, 0x5DEECE66D5A5A, 0x2545F4914F6CD, 0x369DEA0F31A53)  # each finds another smallest ID
 PROFILE_CELLS = 128  # a power of two
 BLOCK = 256  # documents that one search looks at together
+BROADCAST_PAIRS = 1 << 20  # about 100 MB in an executor; more pairs are joined to their texts by shuffling both
 PROBE_COST = 0.01  # weight of a binary search against a step of the merge
 
 
@@ -116,14 +117,17 @@ def _frequent_shingles(documents: DataFrame, text: str, words: int) -> tuple[np.
 
 
 def _shingled(documents: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """Each document's set size, set fingerprint, prefix shingles and number of shingles per hash range."""
+    """Each document's set size, set fingerprint, prefix shingles and number of shingles per hash range.
+
+    These numbers are counted in units, rounded up, so that one byte holds each. Only texts of many thousand words need a unit above 1.
+    """
     frequent = documents.sparkSession.sparkContext.broadcast(_frequent_shingles(documents, text, words))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, counts = frequent.value
         for batch in batches:
             sets = [shingle_set(x, words) for x in byte_texts(batch.column(1))]
-            prefixes, profiles = [], []
+            prefixes, profiles, units = [], [], []
             for found in sets:
                 size = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
                 if len(common) and len(found):
@@ -131,28 +135,31 @@ def _shingled(documents: DataFrame, key: str, text: str, words: int, percent: in
                     often = np.where(common[at] == found, counts[at], 0)
                     found = found[np.argsort(often, kind="stable")] if often.any() else found
                 prefixes.append(found[:size])
-                profiles.append(np.bincount((found >> np.uint64(65 - PROFILE_CELLS.bit_length())).astype(np.int64), minlength=PROFILE_CELLS).astype(np.int32))
+                cells = np.bincount((found >> np.uint64(65 - PROFILE_CELLS.bit_length())).astype(np.int64), minlength=PROFILE_CELLS)
+                units.append(-(-int(cells.max()) // 127) or 1)
+                profiles.append((-(-cells // units[-1])).astype(np.int8))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([len(x) for x in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(x.tobytes()) for x in sets], pa.binary()),
                 long_lists(prefixes), pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * PROFILE_CELLS), pa.array(np.concatenate(profiles))),
-            ], ["doc", "size", "fingerprint", "prefix", "profile"])
+                pa.array(units, pa.int32()),
+            ], ["doc", "size", "fingerprint", "prefix", "profile", "unit"])
 
     return documents.select(F.col(key).cast("long"), text).mapInArrow(
-        rows, "doc long, size long, fingerprint binary, prefix array<long>, profile array<int>"
+        rows, "doc long, size long, fingerprint binary, prefix array<long>, profile array<tinyint>, unit int"
     )
 
 
 def _may_be_similar(percent: int) -> Column:
     """Whether sizes and counts per hash range leave room for the overlap that ``query`` and ``doc`` need."""
-    most = F.expr("aggregate(zip_with(query_profile, profile, (x, y) -> least(x, y)), 0L, (sum, x) -> sum + x)")
+    most = F.expr("aggregate(zip_with(query_profile, profile, (x, y) -> least(x * query_unit, y * unit)), 0L, (sum, x) -> sum + x)")
     return (F.least("query_size", "size") * 100 >= F.greatest("query_size", "size") * percent) & (
         most * (100 + percent) >= (F.col("query_size") + F.col("size")) * percent
     )
 
 
 def _texts(documents: DataFrame, key: str, text: str, pairs: DataFrame) -> DataFrame:
-    """The texts of all documents in these pairs. A bit filter of their IDs spares the others the shuffle."""
+    """The texts of all documents in these pairs and a few others. A bit filter of their IDs spares the rest the shuffle."""
     wanted = pairs.select(F.explode(F.array("query", "doc")).alias("doc")).distinct()
     known = documents.sparkSession.sparkContext.broadcast(frequent_hashes(wanted.select(F.array("doc").alias("doc")), "doc", 1, 16))
 
@@ -162,15 +169,17 @@ def _texts(documents: DataFrame, key: str, text: str, pairs: DataFrame) -> DataF
             yield batch.filter(pa.array(known.value(docs)))
 
     rows = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("doc is not null and text is not null")
-    return rows.mapInArrow(keep, "doc long, text string").join(wanted, "doc", "left_semi")
+    return rows.mapInArrow(keep, "doc long, text string")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs that are similar. A query with many partners is searched in several blocks."""
+    few = pairs.count() <= BROADCAST_PAIRS
     blocks = pairs.groupBy("query").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     pairs = pairs.join(blocks, "query").select("query", "doc", F.expr("pmod(xxhash64(doc), blocks)").alias("block"))
     queries = pairs.select("query", "block").distinct().select("query", F.col("query").alias("doc"), "block", F.lit(0).alias("role"))
-    rows = queries.unionByName(pairs.withColumn("role", F.lit(1))).join(texts, "doc")
+    rows = queries.unionByName(pairs.withColumn("role", F.lit(1)))
+    rows = (F.broadcast(rows) if few else rows).join(texts, "doc")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, query, docs, sets = None, np.empty(0, np.uint64), [], []
@@ -233,10 +242,10 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     postings = sets.select("doc", "prefix").mapInArrow(shared, "doc long, shingle long").join(copies, "doc", "left_anti")
     postings = store(postings, folder, "postings")
-    every = store(every.select("doc", "size", "profile"), folder, "sets")
+    every = store(every.select("doc", "size", "profile", "unit"), folder, "sets")
     discard(spark, folder, "prefixes")
     profiles = every.where("size > 0 and doc is not null")
-    as_query = profiles.select(F.col("doc").alias("query"), F.col("size").alias("query_size"), F.col("profile").alias("query_profile"))
+    as_query = profiles.select(F.col("doc").alias("query"), F.col("size").alias("query_size"), F.col("profile").alias("query_profile"), F.col("unit").alias("query_unit"))
 
     pivots = postings.groupBy("shingle").agg(
         F.count("*").alias("docs"), *(F.min(F.col("doc").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)).alias(f"pivot{i}") for i, x in enumerate(PIVOT_ORDERS))
@@ -270,7 +279,8 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     )
     open_lists = store(placed.join(largest, "shingle").join(profiles, "doc"), folder, "open-lists")
     outside = open_lists.where("component <> largest").select(
-        "shingle", F.col("doc").alias("query"), F.col("component").alias("own"), F.col("size").alias("query_size"), F.col("profile").alias("query_profile")
+        "shingle", F.col("doc").alias("query"), F.col("component").alias("own"),
+        F.col("size").alias("query_size"), F.col("profile").alias("query_profile"), F.col("unit").alias("query_unit"),
     )
     pairs = outside.join(open_lists, (outside["shingle"] == open_lists["shingle"]) & (F.col("component") != F.col("own")) & _may_be_similar(percent))
     pairs = pairs.select(F.least("query", "doc").alias("query"), F.greatest("query", "doc").alias("doc")).distinct()
