@@ -6,10 +6,12 @@ aggregation), and are then turned into one row per column with ``unpivot``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlake.operators.aggregates import number_rows
+
 
 def _missing(df: DataFrame, name: str) -> Column:
     c = F.col(f"`{name}`")
@@ -93,8 +95,5 @@ def value_counts(df: DataFrame, column: str, value_name: str = "unique_values",
     counts = df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias(value_name)).agg(
         F.count(F.lit(1)).alias(count_name)
     )
-    # One row per distinct value: the ranking runs over the label list, not over the rows.
-    w = Window.orderBy(F.col(count_name).desc(), F.col(value_name).asc())
-    return counts.withColumn("rank_no", (F.row_number().over(w) - 1).cast("int")).select(
-        "rank_no", value_name, count_name
-    )
+    ranked = number_rows(counts, [F.col(count_name).desc(), F.col(value_name).asc()])
+    return ranked.select((F.col("rank_no") - 1).cast("int").alias("rank_no"), value_name, count_name)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crashlake.config import run_folder
 from crashlake.functions import day_of_week, duration_seconds, id_number_divisible
-from crashlake.operators.aggregates import approx_quantiles, exact_quantile, map_cell, top_per_group, top_rows
+from crashlake.operators.aggregates import approx_quantiles, exact_quantile, map_cell, number_rows, top_per_group, top_rows
 from crashlake.operators.cleaning import join_locations
 from crashlake.operators.features import attach_weather_category, flag_features
 from crashlake.plans.base import FACT_CTES, facts, facts_and_locations, joined_facts, weather_lookup, with_ctes
@@ -179,13 +179,9 @@ def automatic_weather_grouping(spark: SparkSession, data_dir: str, groups: int =
     per_label = train.groupBy("weather_condition").agg(
         F.count(F.lit(1)).alias("facts"), F.avg("severity").alias("mean_severity")
     )
-    # One row per distinct label: the ranking runs over the label list, not over facts.
-    order = Window.orderBy(F.col("mean_severity").asc(), F.col("weather_condition").asc())
-    ranked = per_label.withColumn("rank_no", F.row_number().over(order).cast("int"))
-    labels = F.count(F.lit(1)).over(Window.partitionBy())
-    return ranked.withColumn(
-        "weather_group", F.floor(F.lit(groups) * (F.col("rank_no") - 1) / labels).cast("int")
-    )
+    ranked = number_rows(per_label, [F.col("mean_severity").asc(), F.col("weather_condition").asc()])
+    group = F.floor(F.lit(groups) * (F.col("rank_no") - 1) / F.lit(ranked.count()))
+    return ranked.select(*per_label.columns, F.col("rank_no").cast("int").alias("rank_no"), group.cast("int").alias("weather_group"))
 
 
 def duration_fences(counts: DataFrame) -> DataFrame:

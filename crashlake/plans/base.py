@@ -42,9 +42,12 @@ def written_kept(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def joined_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facts with the highway flag and timezone of their location row."""
-    f, loc = facts_and_locations(spark, data_dir)
+def joined_facts(spark: SparkSession, data_dir: str, stored: tuple[str, str] | None = None) -> DataFrame:
+    """Facts with the highway flag and timezone of their location row.
+
+    ``stored`` names the paths of a fact and a location table to read instead of cleaning all reports.
+    """
+    f, loc = map(spark.read.parquet, stored) if stored else facts_and_locations(spark, data_dir)
     return join_locations(f, loc)
 
 

@@ -49,9 +49,9 @@ def encode_binary_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("accident_id", *[e.alias(n) for n, e in flag_features(j).items()])
 
 
-def severity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def severity_features(spark: SparkSession, data_dir: str, stored: tuple[str, str] | None = None) -> DataFrame:
     """The model table, lazily: target, 21 numeric features and 4 categoricals per fact."""
-    return model_table(joined_facts(spark, data_dir), weather_lookup(spark, data_dir))
+    return model_table(joined_facts(spark, data_dir, stored), weather_lookup(spark, data_dir))
 
 
 def build_severity_features(spark: SparkSession, data_dir: str) -> DataFrame:

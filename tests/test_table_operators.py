@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from crashlake.operators import tables as t
+from crashlake.operators.aggregates import number_rows
 from crashlake.operators.encoding import IndicatorEncoder, IndicatorEncoderModel
 from crashlake.operators.scaling import PopulationStandardScaler
 
@@ -60,3 +61,10 @@ def test_levels_with_dots_and_backticks_encode_scale_and_reload(spark, tmp_path)
     scaled = PopulationStandardScaler(inputCols=names).fit(encoded).transform(encoded)
     features = VectorAssembler(inputCols=names, outputCol="features").transform(scaled)
     assert {r.features.size for r in features.select("features").collect()} == {len(levels)}
+
+
+def test_rows_are_numbered_in_order_over_all_tasks(spark):
+    rows = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("value"), F.lit("?").alias("other"))
+    found = number_rows(rows.repartition(6), [F.col("value").desc()]).collect()
+    assert sorted((x.rank_no, x.value) for x in found) == [(i + 1, 4999 - i) for i in range(5000)]
+    assert number_rows(rows.limit(0), [F.col("value")]).count() == 0
