@@ -5,7 +5,8 @@ unchanged; the last one adds each document's shard. ``run`` writes every stage's
 shared checkpoint folder and goes on from the written table.
 
 Stages keep rows with nulls: a document without an ID is neither a near copy nor contaminated. A
-null text has no language, so the first stage drops it.
+null text has no language, so the first stage drops it. Rows that repeat an ID stay or go together.
+An empty table stays empty. Further columns are carried along, whatever their names.
 """
 
 from __future__ import annotations
@@ -42,9 +43,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that sources reach their shares of the words."""
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed")).agg(F.max("copies").alias("copies")).where("copies > 0")
-    mixed = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed")))
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("__mixed")).agg(F.max("copies").alias("__copies")).where("__copies > 0")
+    mixed = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("__mixed")))
+    return mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
