@@ -119,16 +119,17 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(self.weights[cells(text)].mean() + self.bias, -30, 30))))
 
 
-def fit_scorer(features: np.ndarray, labels: np.ndarray, steps: int = 400) -> QualityModel:
-    """Logistic regression on probabilities as labels, with both classes weighted alike."""
+def fit_scorer(features: np.ndarray, labels: np.ndarray, copies: np.ndarray, steps: int = 400) -> QualityModel:
+    """Logistic regression on probabilities as labels, with both classes weighted alike. A row counts as often as it has copies."""
     if not len(labels):
         return QualityModel(np.zeros(CELLS), -30.0)
-    scale = 1 / (features.std(axis=0) + 1e-3)
-    centre = features.mean(axis=0)
+    share = copies / copies.sum()
+    centre = share @ features
+    scale = 1 / (np.sqrt(share @ (features - centre) ** 2) + 1e-3)
     inputs = (features - centre) * scale
-    balance = labels / max(labels.sum(), 1e-9) + (1 - labels) / max((1 - labels).sum(), 1e-9)
+    balance = share * (labels / max(share @ labels, 1e-9) + (1 - labels) / max(share @ (1 - labels), 1e-9))
     balance /= balance.sum()
-    weights, bias, rate = np.zeros(CELLS), 0.0, 1.0 / (1 + (inputs**2).sum(axis=1).mean() / 4)
+    weights, bias, rate = np.zeros(CELLS), 0.0, 1.0 / (1 + share @ (inputs**2).sum(axis=1) / 4)
     for _ in range(steps):
         error = balance * (1 / (1 + np.exp(-np.clip(inputs @ weights + bias, -30, 30))) - labels)
         weights -= rate * (error @ inputs + 1e-4 * weights)
@@ -137,7 +138,8 @@ def fit_scorer(features: np.ndarray, labels: np.ndarray, steps: int = 400) -> Qu
 
 
 def learn_quality(documents: DataFrame, text: str = "text", most_rows: int = TRAINING_ROWS) -> QualityModel:
-    """Weigh the rules over all documents, then fit the scorer on about ``most_rows`` of them, picked by hash."""
+    """Weigh the rules over all documents, then fit the scorer on those with the smallest hashes: at most
+    ``most_rows`` different texts, each counted with its copies."""
     usable = documents.select(text).where(F.col(text).isNotNull() & (F.trim(text) != ""))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,11 +155,16 @@ def learn_quality(documents: DataFrame, text: str = "text", most_rows: int = TRA
         for batch in batches:
             texts = byte_texts(batch.column(0))
             shares = [(np.bincount(c := cells(x), minlength=CELLS) / len(c)).astype(np.float32).tobytes() for x in texts]
-            yield pa.RecordBatch.from_arrays([pa.array(shares, pa.binary()), pa.array([good[votes(traits(x))] for x in texts])], ["features", "good"])
-
-    picked = usable.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < int(share * (1 << 20))).mapInArrow(sample, "features binary, good double").collect()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shares, pa.binary()), pa.array([good[votes(traits(x))] for x in texts]), batch.column(1)], ["features", "good", "copies"]
+            )
+
+    place = F.shiftrightunsigned(F.xxhash64(text), 1)
+    near = usable.withColumn("place", place).where(F.col("place") <= min(2**63 - 1, int(share * 1.2 * 2**63)))  # a few too many
+    texts = near.groupBy("place").agg(F.first(text).alias("text"), F.count("*").alias("copies")).orderBy("place").limit(most_rows)
+    picked = texts.select("text", "copies").mapInArrow(sample, "features binary, good double, copies long").collect()
     features = np.array([np.frombuffer(row.features, np.float32) for row in picked], float).reshape(-1, CELLS)
-    return fit_scorer(features, np.array([row.good for row in picked]))
+    return fit_scorer(features, np.array([row.good for row in picked]), np.array([row.copies for row in picked], float))
 
 
 def quality_score(spark: SparkSession, model: QualityModel, text: Column) -> Column:
