@@ -1,13 +1,15 @@
 """Main text of web pages, by a tree-structured model over the page's blocks.
 
-Every block element is a node with two states, content or not. A node's own evidence comes from its tag, its
-class and ID words, its text length and its share of link text. Potentials between parent and
-child say how often a state passes on. Messages go up the tree and down again, which gives each
-block's exact probability of being content; blocks above one half are the main text.
+Every block element is a node with two states, content or not. A node's own evidence comes from its class and
+ID names and from the length and share of link text of what it says itself. Its tag is no evidence: a list is a menu on one
+site and part of the article on another. Potentials between parent and child say how often a state passes on.
+Messages go up the tree and down again, which gives each block's exact probability of being content; blocks
+above one half are the main text.
 
 Evidence and potentials are counted on labelled pages: those that mark their main text with ``article`` or
-``main``. Names that usually mark a part of a page have fixed evidence, so that they are recognised
-even if no labelled page has them.
+``main``. Blocks that a page itself names as a part, such as ``footer`` or ``class="comment-list"``, have strong fixed
+evidence for all they hold and tell nothing about the blocks around them. A name counts if at least half of its
+words are such words, so ``content-with-sidebar`` is not a sidebar.
 
 Text: character references are decoded, white space within a block becomes one space, and blocks are
 joined in page order by a blank line. Defined results for odd rows: null, empty and text-free pages
@@ -21,6 +23,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 from math import exp, log, log1p
 
@@ -42,11 +45,13 @@ OTHER_PARTS = frozenset(
     " share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN_PARTS = frozenset("article main".split())
+WHOLE_PAGE = frozenset("html body".split())  # their names describe the layout
 PRIOR = 200
-MODEL_FEATURES = 20000
+RAREST = 5  # blocks that must show a piece of evidence before it counts
 LONGEST_STEP = 1.5  # how far one piece of evidence may move the log-odds; they overlap, so each counts for little
 MARKED_STEP = 12.0  # what a name that marks a part of the page moves them
-LEAST_CHANGE = 0.1  # chance that a child differs from its parent, at least; marked articles hold few other parts, many pages do
+LEAST_ENTRY = 0.2  # chance that main text starts below another part, at least; many pages do not mark where
+LEAST_EXIT = 0.01  # chance that an unnamed block within the main text is something else, at least
 TRAINING_PAGES = 5000
 
 _TOKEN = re.compile(
@@ -58,25 +63,35 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[a-z]+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LAYOUT = re.compile(r"(?:^|[-_])(?:has|no|with|without)[-_]", re.IGNORECASE)  # what a block holds or lacks, not what it is
+
+
+@lru_cache(1 << 12)
+def names_other_part(name: str) -> bool:
+    """Whether a class or ID says that its element is not main text."""
+    words = _NAME_WORD.findall(name)
+    return 2 * sum(x.lower() in OTHER_PARTS for x in words) >= max(1, len(words)) and not _LAYOUT.search(name)
 
 
 @dataclass
 class Block:
-    """A block element of a page."""
+    """A block element of a page. ``other`` says that it is, or lies in, a part named as other than main text."""
 
     parent: int
     tag: str
     names: tuple[str, ...] = ()
+    other: bool = False
     length: int = 0
     linked: int = 0
 
     def evidence(self) -> list[str]:
-        share = int(4 * self.linked / self.length) if self.length else 0
-        return [f"tag {self.tag}", *(f"name {x}" for x in self.names), f"length {self.length.bit_length() // 2}", f"links {share}"]
+        found = [f"name {x}" for x in self.names]
+        return [*found, f"text {self.length.bit_length() // 2} {4 * self.linked // self.length}"] if self.length else found
 
-    def is_other_part(self) -> bool:
-        return self.tag in OTHER_PARTS or any(x in OTHER_PARTS for x in self.names)
+    def mark(self) -> int:
+        """1 if the page names this block as main text, -1 if as another part."""
+        return -1 if self.other else int(self.tag in MAIN_PARTS)
 
 
 @dataclass
@@ -134,8 +149,10 @@ def read_page(html: str | None) -> Page:
             continue
         owner = stack[-1][1]
         if tag not in INLINE:
-            found = " ".join(a or b or c for a, b, c in _NAMES.findall(token["attributes"])) if token["attributes"] else ""
-            page.blocks.append(Block(owner, tag, tuple(dict.fromkeys(_NAME_WORD.findall(found.lower())))))
+            named = token["attributes"] and tag not in WHOLE_PAGE
+            names = tuple(dict.fromkeys(" ".join(a or b or c for a, b, c in _NAMES.findall(token["attributes"])).split())) if named else ()
+            other = tag in OTHER_PARTS or any(map(names_other_part, names)) or page.blocks[owner].other and tag not in MAIN_PARTS
+            page.blocks.append(Block(owner, tag, names, other))
             owner = len(page.blocks) - 1
         links += tag == "a"
         stack.append((tag, owner))
@@ -148,7 +165,7 @@ def label_blocks(page: Page) -> list[bool] | None:
     labels: list[bool] = []
     for block in page.blocks:
         inside = block.parent >= 0 and labels[block.parent]
-        labels.append((inside or block.tag in MAIN_PARTS) and not block.is_other_part())
+        labels.append((inside or block.tag in MAIN_PARTS) and not block.other)
     return labels if any(labels) else None
 
 
@@ -156,21 +173,26 @@ def label_blocks(page: Page) -> list[bool] | None:
 class PageModel:
     """Log-odds of content for every piece of evidence, and how states pass from parent to child.
 
-    ``passes`` has the chances that a child is other or content, below an other parent and below
-    one that is content. ``passes_marked`` has them for parents whose name marks another part.
+    ``entry`` is the chance that an unnamed block below another part is content, ``leave`` the chance that one within the
+    main text is not. Where a page does not mark its main text, it may start anywhere, with a chance of ``LEAST_ENTRY``.
     """
 
     evidence: dict[str, float]
     start: float
-    passes: tuple[float, float, float, float]
-    passes_marked: tuple[float, float, float, float]
+    entry: float
+    leave: float
+
+    def factors(self, page: Page) -> tuple[list[float], list[tuple[float, float, float, float]]]:
+        """Each block's own log-odds, and the chances that it is other or content, below an other parent and below content."""
+        marks = [block.mark() for block in page.blocks]
+        entry = self.entry if 1 in marks else max(self.entry, LEAST_ENTRY)
+        own = [MARKED_STEP * mark + sum(self.evidence.get(x, 0.0) for x in block.evidence()) for mark, block in zip(marks, page.blocks)]
+        own[0] += self.start
+        return own, [(0.5,) * 4 if mark else (1 - entry, entry, self.leave, 1 - self.leave) for mark in marks]
 
     def content(self, page: Page) -> list[float]:
         """Each block's probability of being content: one pass up the tree, one down."""
-        known = self.evidence.get
-        own = [sum(known(x, 0.0) for x in block.evidence()) for block in page.blocks]
-        marked = [block.is_other_part() for block in page.blocks]
-        potentials = [self.passes_marked if marked[block.parent] else self.passes for block in page.blocks]
+        own, potentials = self.factors(page)
         upward, below = [0.0] * len(own), own.copy()
         for i in range(len(own) - 1, 0, -1):
             nn, ny, yn, yy = potentials[i]
@@ -178,7 +200,6 @@ class PageModel:
             upward[i] = log((yn + yy * odds) / (nn + ny * odds))
             below[page.blocks[i].parent] += upward[i]
         total = below.copy()
-        total[0] += self.start
         for i in range(1, len(own)):
             parent = page.blocks[i].parent
             nn, ny, yn, yy = potentials[i]
@@ -201,23 +222,14 @@ def fit_page_model(counts: dict[tuple[str, bool], int]) -> PageModel:
     counts = Counter(counts)
     blocks = {state: counts["blocks", state] + PRIOR for state in (False, True)}
     evidence = {}
-    marks = {f"{kind} {name}" for kind in ("tag", "name") for name in OTHER_PARTS | MAIN_PARTS}
-    for name in marks | {name for name, _ in counts if name.startswith(("tag ", "name ", "length ", "links "))}:
+    for name in {name for name, _ in counts if name.startswith(("name ", "text "))}:
         odds = log((counts[name, True] + 1) / blocks[True]) - log((counts[name, False] + 1) / blocks[False])
-        marked = name.split()[1]
-        sign = (marked in MAIN_PARTS) - (marked in OTHER_PARTS)
-        evidence[name] = sign * MARKED_STEP if sign else max(-LONGEST_STEP, min(LONGEST_STEP, odds))
-
-    def passes(kind: str, prior: int) -> tuple[float, float, float, float]:
-        other, content = (
-            [counts[f"{kind} {parent}", child] + (prior if parent == ("other", "content")[child] else 1) for child in (False, True)]
-            for parent in ("other", "content")
-        )
-        return other[0] / sum(other), other[1] / sum(other), content[0] / sum(content), content[1] / sum(content)
-
-    nn, ny, yn, yy = passes("under", 1)
-    plain = min(nn, 1 - LEAST_CHANGE), max(ny, LEAST_CHANGE), max(yn, LEAST_CHANGE), min(yy, 1 - LEAST_CHANGE)
-    return PageModel(evidence, -log1p(blocks[False]), plain, passes("under marked", 100 * PRIOR))
+        evidence[name] = max(-LONGEST_STEP, min(LONGEST_STEP, odds))
+    entry, leave = (
+        (counts[f"under {parent}", child] + 1) / (counts[f"under {parent}", child] + counts[f"under {parent}", not child] + PRIOR)
+        for parent, child in (("other", True), ("content", False))
+    )
+    return PageModel(evidence, -log1p(blocks[False]), entry, max(leave, LEAST_EXIT))
 
 
 def count_evidence(pages: list[str | None]) -> Counter:
@@ -227,14 +239,13 @@ def count_evidence(pages: list[str | None]) -> Counter:
         if labels := label_blocks(page):
             for block, label in zip(page.blocks, labels):
                 counts.update((x, label) for x in (*block.evidence(), "blocks"))
-                if block.parent >= 0:
-                    kind = "under marked" if page.blocks[block.parent].is_other_part() else "under"
-                    counts[f"{kind} {'content' if labels[block.parent] else 'other'}", label] += 1
+                if block.parent >= 0 and not block.mark():
+                    counts[f"under {'content' if labels[block.parent] else 'other'}", label] += 1
     return counts
 
 
 def learn_pages(pages: DataFrame, html: str = "html", most_pages: int = TRAINING_PAGES) -> PageModel:
-    """Count evidence on about ``most_pages`` labelled pages, picked by hash; the most frequent kinds make the model."""
+    """Count evidence on the labelled pages with the smallest hashes, at most ``most_pages`` different ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,11 +255,11 @@ def learn_pages(pages: DataFrame, html: str = "html", most_pages: int = TRAINING
 
     labelled = pages.select(html).where(F.col(html).rlike(rf"(?i)<({'|'.join(sorted(MAIN_PARTS))})[\s/>]"))
     share = min(1.0, most_pages / max(1, labelled.count()))
-    picked = labelled.where(F.pmod(F.xxhash64(html), F.lit(1 << 20)) < int(share * (1 << 20)))
-    counts = (
-        picked.mapInArrow(count, "name string, label boolean, n long").groupBy("name", "label").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "name", "label").limit(MODEL_FEATURES)
-    )
+    place = F.shiftrightunsigned(F.xxhash64(html), 1)
+    near = labelled.withColumn("place", place).where(F.col("place") <= min(2**63 - 1, int(share * 1.2 * 2**63)))  # a few too many
+    picked = near.groupBy("place").agg(F.first(html).alias("page")).orderBy("place").limit(most_pages).select("page")
+    found = picked.mapInArrow(count, "name string, label boolean, n long").groupBy("name", "label").agg(F.sum("n").alias("n"))
+    counts = found.where(F.col("n") >= RAREST)
     return fit_page_model({(name, label): n for name, label, n in counts.collect()})
 
 
