@@ -1,7 +1,8 @@
-"""Accidents that follow another one nearby while it still holds up traffic."""
+"""Accidents that follow another one nearby while it still holds up traffic, and reports of one accident by several feeds."""
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from itertools import groupby
 from math import asin, cos, radians, sin, sqrt
@@ -11,40 +12,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_MILES = 3958.8
+EARTH_METRES = 6_371_000
 CELLS_PER_DEGREE = 20  # about 3.5 miles from south to north
 # An accident lies in all time slices it touches. Longer ones use longer slices, so none lies in many.
 SLICE_HOURS = (6, 480, 43800)
 MOST_SLICES = 5
+MATCH_CELLS_PER_DEGREE = 200  # about 550 metres from south to north
+MATCH_SLICE_MINUTES = 60
 
 
-def miles_apart(a: tuple[float, float], b: tuple[float, float]) -> float:
-    """Great-circle distance of two places, each a latitude and a longitude in degrees."""
+def angle_apart(a: tuple[float, float], b: tuple[float, float]) -> float:
+    """Great-circle distance in radians of two places, each a latitude and a longitude in degrees."""
     lat_a, lat_b = radians(a[0]), radians(b[0])
     h = sin((lat_b - lat_a) / 2) ** 2 + cos(lat_a) * cos(lat_b) * sin(radians(b[1] - a[1]) / 2) ** 2
-    return 2 * EARTH_MILES * asin(min(1.0, sqrt(h)))
+    return 2 * asin(min(1.0, sqrt(h)))
+
+
+def miles_apart(a: tuple[float, float], b: tuple[float, float]) -> float:
+    return EARTH_MILES * angle_apart(a, b)
 
 
 def _micros(time: str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time))
 
 
-def _cells(miles: float) -> tuple[Column, Column]:
-    """The rows and columns of map cells that a circle around the place touches. Columns go around the earth."""
-    reach = miles / EARTH_MILES * 1.000001
+def _cells(reach: float, per_degree: int = CELLS_PER_DEGREE) -> tuple[Column, Column]:
+    """The rows and columns of map cells that a circle around the place touches, ``reach`` in radians. Columns go around the earth."""
+    reach *= 1.000001
     lat = F.radians("start_lat")
     pole = F.abs(lat) + reach >= radians(90)
     wide = F.when(pole, F.lit(180.0)).otherwise(F.degrees(F.asin(F.least(F.lit(1.0), F.lit(sin(reach)) / F.cos(lat)))))
     high = F.degrees(F.lit(reach))
 
     def span(degrees: Column, reach: Column) -> Column:
-        low, top = (F.floor((degrees + sign * reach) * CELLS_PER_DEGREE) for sign in (-1, 1))
+        low, top = (F.floor((degrees + sign * reach) * per_degree) for sign in (-1, 1))
         return F.sequence(low, top)
 
-    around = 360 * CELLS_PER_DEGREE
+    around = 360 * per_degree
     columns = F.array_distinct(F.transform(span(F.col("start_lng"), wide), lambda x: F.pmod(x, F.lit(around))))
     return span(F.col("start_lat"), high), columns
 
 
+def _own_cell(per_degree: int = CELLS_PER_DEGREE) -> tuple[Column, Column]:
+    return F.floor(F.col("start_lat") * per_degree), F.pmod(F.floor(F.col("start_lng") * per_degree), F.lit(360 * per_degree))
+
+
 def _follow(batches: Iterator[pa.RecordBatch], miles: float) -> Iterator[pa.RecordBatch]:
     """Go through each cell's time slice in time order.
 
@@ -96,13 +108,13 @@ def link_to_earlier(facts: DataFrame, miles: float = 1.0) -> DataFrame:
     for i in range(len(lengths) - 2, -1, -1):
         level = F.when(F.col("end") - F.col("start") < (MOST_SLICES - 1) * lengths[i], i).otherwise(level)
     length = F.element_at(F.array(*(F.lit(x) for x in lengths)), F.col("level") + 1)
-    cell_rows, cell_columns = _cells(miles)
+    cell_rows, cell_columns = _cells(miles / EARTH_MILES)
     earlier = (
         times.where("end > start").withColumn("level", level)
         .withColumn("slice", F.explode(F.sequence(F.floor(F.col("start") / length), F.floor(F.col("end") / length))))
         .withColumn("cell_y", F.explode(cell_rows)).withColumn("cell_x", F.explode(cell_columns)).withColumn("asks", F.lit(False))
     )
-    own_y, own_x = F.floor(F.col("start_lat") * CELLS_PER_DEGREE), F.pmod(F.floor(F.col("start_lng") * CELLS_PER_DEGREE), F.lit(360 * CELLS_PER_DEGREE))
+    own_y, own_x = _own_cell()
     later = (
         times.withColumn("level", F.explode(F.array(*(F.lit(i) for i in range(len(lengths)))))).withColumn("slice", F.floor(F.col("start") / length))
         .withColumn("cell_y", own_y).withColumn("cell_x", own_x).withColumn("asks", F.lit(True))
@@ -114,3 +126,61 @@ def link_to_earlier(facts: DataFrame, miles: float = 1.0) -> DataFrame:
     links = ordered.mapInArrow(lambda batches: _follow(batches, miles), "accident_id string, primary_id string, seconds_after double, miles double")
     nearest = F.min(F.struct("seconds_after", "primary_id", "miles")).alias("link")
     return links.groupBy("accident_id").agg(nearest).select("accident_id", "link.primary_id", "link.seconds_after", "link.miles")
+
+
+def _match(batches: Iterator[pa.RecordBatch], reach: float, wait: int) -> Iterator[pa.RecordBatch]:
+    """Go through each cell's time slice in time order and link each report to earlier ones of other feeds.
+
+    Every place keeps the latest reports of each feed. Once linked to the same report they belong together, and the last of
+    them stays in reach longest, so it alone is kept.
+    """
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    found: list[tuple[str, str]] = []
+    for _, group in groupby(rows, key=lambda row: row[:3]):
+        places: dict[tuple[float, float], dict[str, deque[tuple[int, str]]]] = {}
+        for *_, start, report, asks, source, lat, lng in group:
+            if not asks:
+                places.setdefault((lat, lng), {}).setdefault(source, deque()).append((start, report))
+                continue
+            for place, feeds in list(places.items()):
+                for feed, recent in list(feeds.items()):
+                    while recent and recent[0][0] < start - wait:
+                        recent.popleft()
+                    if not recent:
+                        del feeds[feed]
+                if not feeds:
+                    del places[place]
+                elif feeds.keys() != {source} and angle_apart(place, (lat, lng)) <= reach:
+                    for feed in feeds.keys() - {source}:
+                        found += [(report, other) for _, other in feeds[feed]]
+                        feeds[feed] = deque([feeds[feed][-1]])
+        if len(found) > 10000:
+            yield _pairs(found)
+            found = []
+    yield _pairs(found)
+
+
+def _pairs(found: list[tuple[str, str]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.string()) for i in (0, 1)], ["a", "b"])
+
+
+def link_feeds(reports: DataFrame, metres: float = 250, minutes: int = 10) -> DataFrame:
+    """Links between reports of different feeds that start within ``metres`` and ``minutes`` of each other.
+
+    ``reports`` has ``report_id``, ``source``, ``start`` (a zoneless timestamp), ``start_lat`` and ``start_lng``; rows with a null
+    or NaN there have no links. Returns ``a`` and ``b``: not every pair, but enough of them to connect all that belong together.
+    So a busy place gives about one link per report, feed and place nearby.
+    """
+    wait, length, reach = minutes * 60_000_000, MATCH_SLICE_MINUTES * 60_000_000, metres / EARTH_METRES
+    usable = reports.select("report_id", "source", _micros("start").alias("start"), "start_lat", "start_lng").na.drop()
+    cell_rows, cell_columns = _cells(reach, MATCH_CELLS_PER_DEGREE)
+    own_y, own_x = _own_cell(MATCH_CELLS_PER_DEGREE)
+    known = (
+        usable.withColumn("slice", F.explode(F.sequence(F.floor(F.col("start") / length), F.floor((F.col("start") + wait) / length))))
+        .withColumn("cell_y", F.explode(cell_rows)).withColumn("cell_x", F.explode(cell_columns)).withColumn("asks", F.lit(False))
+    )
+    asking = usable.withColumn("slice", F.floor(F.col("start") / length)).withColumn("cell_y", own_y).withColumn("cell_x", own_x).withColumn("asks", F.lit(True))
+    group = ["cell_y", "cell_x", "slice"]
+    dealt = known.unionByName(asking).select(*group, "start", "report_id", "asks", "source", "start_lat", "start_lng")
+    ordered = dealt.repartition(*group).sortWithinPartitions(*group, "start", "report_id")
+    return ordered.mapInArrow(lambda batches: _match(batches, reach, wait), "a string, b string")

@@ -7,6 +7,7 @@ counts, which are collected with ``observe`` while the data flows instead of by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -51,18 +52,21 @@ class CleaningRun:
 
 def run_cleaning(
     spark: SparkSession, raw: DataFrame, out_dir: str, most_severe: bool = False, versioned: bool = True,
-    order_by=(),
+    order_by=(), extra: Sequence[str] = (),
 ) -> CleaningRun:
-    """Clean raw reports and write ``accidents`` and ``accident_location`` under ``out_dir``."""
+    """Clean raw reports and write ``accidents`` and ``accident_location`` under ``out_dir``.
+
+    ``extra`` columns of the reports follow the fact columns.
+    """
     observations = {name: Observation(name) for name in STAGE_NAMES}
 
     def tap(name: str, df: DataFrame) -> DataFrame:
         return df.observe(observations[name], F.count(F.lit(1)).alias("rows"))
 
     c = clean_reports(raw, most_severe=most_severe, versioned=versioned, tap=tap, order_by=order_by)
-    kept_path = write_parquet(c.kept.select(*KEPT_COLUMNS), f"{out_dir}/kept_reports")
+    kept_path = write_parquet(c.kept.select(*KEPT_COLUMNS, *extra), f"{out_dir}/kept_reports")
     kept = spark.read.parquet(kept_path)
-    facts_path = write_parquet(to_facts(kept).select(*FACT_COLUMNS), f"{out_dir}/accidents")
+    facts_path = write_parquet(to_facts(kept, extra).select(*FACT_COLUMNS, *extra), f"{out_dir}/accidents")
     locations_path = write_parquet(
         tap("locations", build_locations(kept)), f"{out_dir}/accident_location"
     )
