@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlake.config import run_folder
 from crashlake.operators.aggregates import map_cell, top_per_group
 from crashlake.operators.cleaning import join_locations
 from crashlake.operators.features import attach_weather_category
+from crashlake.operators.forecast import forecast_counts
 from crashlake.plans.analysis import CATEGORY_CTES
-from crashlake.plans.base import FACT_CTES, facts_and_locations, joined_facts, weather_lookup, with_ctes
+from crashlake.plans.base import FACT_CTES, facts as clean_facts, facts_and_locations, joined_facts, weather_lookup, with_ctes
 from crashlake.sources.files import write_parquet
 
 DIMENSIONS = ["state", "year", "severity", "weather_category"]
@@ -22,6 +23,15 @@ def _micros(since, until):
     return F.timestamp_diff("MICROSECOND", since, until)
 
 
+def _month() -> Column:
+    """The month of a start as a running number."""
+    return (F.year("start_time") * 12 + F.month("start_time") - 1).alias("month")
+
+
+def _month_text() -> Column:
+    return F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1).alias("month")
+
+
 def accident_totals(facts: DataFrame) -> DataFrame:
     """Accidents, places and mean duration for every combination of state, year, severity and weather, and all subtotals.
 
@@ -50,9 +60,8 @@ def warnings_caught(facts: DataFrame, months_back: int = 12, warnings: int = 500
 
     Facts are counted once per month and situation. Each count is then added to the months that look back on it.
     """
-    month = (F.year("start_time") * 12 + F.month("start_time") - 1).alias("month")
     severe = F.count_if(F.col("severity") >= 3).alias("severe")
-    counts = facts.groupBy(month, *map_cell("start_lat", "start_lng"), "weather_category", F.hour("start_time").alias("start_hour"))
+    counts = facts.groupBy(_month(), *map_cell("start_lat", "start_lng"), "weather_category", F.hour("start_time").alias("start_hour"))
     counts = counts.agg(F.count("*").alias("accidents"), severe)
     path = write_parquet(counts, f"{run_folder(facts.sparkSession, 'situations')}/counts")
     counts = facts.sparkSession.read.parquet(path)
@@ -66,9 +75,8 @@ def warnings_caught(facts: DataFrame, months_back: int = 12, warnings: int = 500
     found = warned.join(known, ["month", *SITUATION], "left").groupBy("month").agg(
         F.count("*").alias("warnings"), F.sum("accidents").alias("caught"), F.sum("severe").alias("severe_caught")
     )
-    text = F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1)
     return months.join(found, "month", "left").na.fill(0, ["warnings", "caught", "severe_caught"]).select(
-        text.alias("month"), F.col("warnings").cast("int").alias("warnings"), "accidents", "caught", "severe", "severe_caught",
+        _month_text(), F.col("warnings").cast("int").alias("warnings"), "accidents", "caught", "severe", "severe_caught",
         (F.col("caught") / F.col("accidents")).alias("caught_share"),
     )
 
@@ -78,6 +86,21 @@ def backtest_hotspot_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return warnings_caught(attach_weather_category(joined_facts(spark, data_dir), weather_lookup(spark, data_dir)))
 
 
+def cell_forecasts(facts: DataFrame) -> DataFrame:
+    """Forecast accidents of each map cell for the last 12 months, beside the real numbers, and for the month after them."""
+    counts = facts.groupBy(*map_cell("start_lat", "start_lng"), _month()).agg(F.count("*").alias("n"))
+    path = write_parquet(counts, f"{run_folder(facts.sparkSession, 'forecast')}/counts")
+    counts = facts.sparkSession.read.parquet(path)
+    first, last = counts.agg(F.min("month"), F.max("month")).first()
+    forecasts = forecast_counts(counts, ["cell_y", "cell_x"], first or 0, last or 0)
+    return forecasts.select(_month_text(), "cell_y", "cell_x", F.col("n").cast("long").alias("accidents"), "expected")
+
+
+def forecast_cell_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accidents each map cell will see next month, with the forecasts of the past year to judge them by."""
+    return cell_forecasts(clean_facts(spark, data_dir))
+
+
 def active_accidents(facts: DataFrame, area: tuple[str, ...]) -> DataFrame:
     """The greatest number of accidents that hold up traffic at the same time in each area, and the time with any.
 
