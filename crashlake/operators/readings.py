@@ -23,12 +23,12 @@ def nearest_readings(delivered: DataFrame, readings: Sequence[str], minutes: int
     times = delivered.groupBy(station, "start").agg(*(F.min_by(x, F.when(F.col(x).isNotNull(), F.col("report_id"))).alias(x) for x in readings))
     own = F.floor(F.col("at") / length)
     dealt = times.withColumn("at", micros).withColumn("slice", F.explode(F.array(own - 1, own, own + 1)))
-    slices = Window.partitionBy(station, "slice").orderBy("at")
-    until, since = slices.rowsBetween(Window.unboundedPreceding, 0), slices.rowsBetween(0, Window.unboundedFollowing)
+    # Both windows grow row by row. One that reached from each row to the end would be gone through anew for every row.
+    until, since = (Window.partitionBy(station, "slice").orderBy(x).rowsBetween(Window.unboundedPreceding, 0) for x in ("at", F.desc("at")))
 
     def nearest(reading: str) -> Column:
         known = F.when(F.col(reading).isNotNull(), F.struct("at", F.col(reading).alias("value")))
-        before, after = F.last(known, ignorenulls=True).over(until), F.first(known, ignorenulls=True).over(since)
+        before, after = (F.last(known, ignorenulls=True).over(x) for x in (until, since))
         back, ahead = F.col("at") - before["at"], after["at"] - F.col("at")
         return (
             F.when((back <= length) & (ahead.isNull() | (back <= ahead)), before["value"]).when(ahead <= length, after["value"]).alias(f"near_{reading}")

@@ -21,6 +21,10 @@ def test_clusters_cover_all_accidents_and_places_go_to_nearest_centre(spark, sf_
     assert len(set(centres)) == len(centres)
 
 
+def test_clusters_clean_reports_once(spark, sf_small):
+    assert analysis.cluster_accident_hotspots(spark, sf_small, k=5).inputFiles() == []
+
+
 def test_indicators_one_per_level_and_unique_names(spark, sf_small):
     df = features.encode_categorical_indicators(spark, sf_small)
     names = [c for c in df.columns if c != "accident_id"]
