@@ -8,6 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _micros() -> Column:
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("start"))
+
+
+def near_lacking(reports: DataFrame, lacks: Column, minutes: int, station: str) -> DataFrame:
+    """The reports whose station has one that ``lacks`` something in the same slice of time or a neighbouring one: no others can help."""
+    own = F.floor(_micros() / (minutes * 60_000_000))
+    wanted = reports.where(lacks).select(station, F.explode(F.array(own - 1, own, own + 1)).alias("slice")).distinct()
+    return reports.withColumn("slice", own).join(wanted, [station, "slice"], "left_semi").select(*reports.columns)
+
+
 def nearest_readings(delivered: DataFrame, readings: Sequence[str], minutes: int = 60, station: str = "airport_code") -> DataFrame:
     """What each station read at, or nearest to, each of its times, within ``minutes``.
 
@@ -19,10 +30,9 @@ def nearest_readings(delivered: DataFrame, readings: Sequence[str], minutes: int
     station with many reports is spread over many tasks.
     """
     length = minutes * 60_000_000
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("start"))
     times = delivered.groupBy(station, "start").agg(*(F.min_by(x, F.when(F.col(x).isNotNull(), F.col("report_id"))).alias(x) for x in readings))
     own = F.floor(F.col("at") / length)
-    dealt = times.withColumn("at", micros).withColumn("slice", F.explode(F.array(own - 1, own, own + 1)))
+    dealt = times.withColumn("at", _micros()).withColumn("slice", F.explode(F.array(own - 1, own, own + 1)))
     # Both windows grow row by row. One that reached from each row to the end would be gone through anew for every row.
     until, since = (Window.partitionBy(station, "slice").orderBy(x).rowsBetween(Window.unboundedPreceding, 0) for x in ("at", F.desc("at")))
 
@@ -44,7 +54,7 @@ def fill_readings(reports: DataFrame, readings: Sequence[str], minutes: int = 60
     """
     placed = F.col(station).isNotNull() & F.col("start").isNotNull()
     lacks = placed & F.greatest(*(F.col(x).isNull() for x in readings))
-    near = nearest_readings(reports.where(placed), readings, minutes, station)
+    near = nearest_readings(near_lacking(reports.where(placed), lacks, minutes, station), readings, minutes, station)
     taken = reports.where(lacks).join(near, [station, "start"], "left")
     filled = sum((F.col(x).isNull() & F.col(f"near_{x}").isNotNull()).cast("int") for x in readings)
     mended = taken.withColumn("filled", filled).withColumns({x: F.coalesce(x, f"near_{x}") for x in readings})

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from crashlake.operators.nearby import EARTH_METRES, angle_apart
-from crashlake.operators.readings import fill_readings
+from crashlake.operators.readings import fill_readings, near_lacking
 from crashlake.plans.recovery import match_reports
 
 BEGIN = dt.datetime(2019, 3, 1)
@@ -69,3 +70,9 @@ def test_readings_come_from_the_nearest_time_of_the_station(spark):
         want.add((*row[:3], *filled, sum(a is None and b is not None for a, b in zip(row[3:], filled))))
     found = fill_readings(spark.createDataFrame(rows, READINGS).repartition(4), ["wind", "sky"]).collect()
     assert len(found) == len(rows) and {tuple(x) for x in found} == want
+
+
+def test_only_times_near_missing_readings_are_searched(spark):
+    hours = [(f"A-{i}", "KATL", BEGIN + dt.timedelta(hours=i), None if i == 5 else 1.0, "clear") for i in range(10)]
+    reports = spark.createDataFrame([*hours, ("B-5", "KLAX", hours[5][2], 1.0, "clear")], READINGS)
+    assert {x.report_id for x in near_lacking(reports, F.col("wind").isNull(), 60, "airport_code").collect()} == {"A-4", "A-5", "A-6"}
