@@ -8,7 +8,7 @@ from itertools import groupby
 from math import asin, cos, radians, sin, sqrt
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EARTH_MILES = 3958.8
@@ -17,7 +17,7 @@ CELLS_PER_DEGREE = 20  # about 3.5 miles from south to north
 # An accident lies in all time slices it touches. Longer ones use longer slices, so none lies in many.
 SLICE_HOURS = (6, 480, 43800)
 MOST_SLICES = 5
-MATCH_CELLS_PER_DEGREE = 200  # about 550 metres from south to north
+MATCH_CELLS_PER_DEGREE = 50  # about 2200 metres from south to north, so that most places reach into one cell only
 MATCH_SLICE_MINUTES = 60
 
 
@@ -182,5 +182,8 @@ def link_feeds(reports: DataFrame, metres: float = 250, minutes: int = 10) -> Da
     asking = usable.withColumn("slice", F.floor(F.col("start") / length)).withColumn("cell_y", own_y).withColumn("cell_x", own_x).withColumn("asks", F.lit(True))
     group = ["cell_y", "cell_x", "slice"]
     dealt = known.unionByName(asking).select(*group, "start", "report_id", "asks", "source", "start_lat", "start_lng")
-    ordered = dealt.repartition(*group).sortWithinPartitions(*group, "start", "report_id")
+    # Most slices of a cell hold reports of one feed only, which cannot have links.
+    feeds = Window.partitionBy(*group)
+    several = dealt.repartition(*group).withColumns({"first": F.min("source").over(feeds), "last": F.max("source").over(feeds)}).where("first < last")
+    ordered = several.select(dealt.columns).sortWithinPartitions(*group, "start", "report_id")
     return ordered.mapInArrow(lambda batches: _match(batches, reach, wait), "a string, b string")

@@ -7,6 +7,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
+from crashlake.operators import nearby
 from crashlake.operators.nearby import EARTH_METRES, angle_apart
 from crashlake.operators.readings import fill_readings, near_lacking
 from crashlake.plans.recovery import match_reports
@@ -72,6 +73,12 @@ def test_readings_come_from_the_nearest_time_of_the_station(spark):
     assert len(found) == len(rows) and {tuple(x) for x in found} == want
 
 
+def test_only_cells_with_several_feeds_are_searched(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "_match", lambda batches, *_: (nearby._pairs([(x, x) for x in batch.column(4).to_pylist()]) for batch in batches))
+    rows = [("A-1", "a", BEGIN, 34.05, -84.0), ("A-2", "a", BEGIN, 34.05, -84.0), ("A-3", "a", BEGIN, 10.0, 10.0), ("A-4", "b", BEGIN, 10.0, 10.0)]
+    assert {x.a for x in nearby.link_feeds(spark.createDataFrame(rows, PLACES)).collect()} == {"A-3", "A-4"}
+
+
 def test_only_times_near_missing_readings_are_searched(spark):
     hours = [(f"A-{i}", "KATL", BEGIN + dt.timedelta(hours=i), None if i == 5 else 1.0, "clear") for i in range(10)]
     reports = spark.createDataFrame([*hours, ("B-5", "KLAX", hours[5][2], 1.0, "clear")], READINGS)
