@@ -47,3 +47,11 @@ def test_oversample_grows_every_class_to_the_largest(spark):
     # copies of one original are numbered 1..k without gaps
     gaps = out.filter("copy > 0").groupBy("accident_id").agg(F.max("copy").alias("m"), F.count("*").alias("n"))
     assert gaps.filter("m <> n").count() == 0
+
+
+def test_oversampling_weights_count_the_copies(spark):
+    rows = [(f"A-{i}", 2 if i < 60 else 3 if i < 90 else 4 if i < 95 else None, i) for i in range(97)]
+    df = spark.createDataFrame(rows, "accident_id string, severity int, x int")
+    grown = oversample(df, "severity", "accident_id", seed=78, buckets=4).groupBy(*df.columns).agg(F.count("*").cast("int").alias("times"))
+    weighted = oversample(df, "severity", "accident_id", seed=78, buckets=4, weight="times")
+    assert weighted.count() == 97 and sorted(map(str, weighted.collect())) == sorted(map(str, grown.collect()))
